@@ -199,19 +199,18 @@ def _time_share_values(m_us: Column, x_us: Column, z_us: Column) -> dict[str, Co
     }
 
 
-def visit_time_share(distinct_visits: DataFrame) -> DataFrame:
-    """Per outlet, hours and share of time in no-order, second and sales visits.
+def time_share_parts(distinct_visits: DataFrame) -> DataFrame:
+    """Per outlet and attribute set: microseconds and null durations of each
+    class (a partial aggregation that later merges add up)."""
+    return distinct_visits.groupBy("customer", *VISIT_ATTRIBUTES).agg(*_class_parts())
 
-    Per outlet and class the minutes are summed strictly: one null duration
-    makes that class count 0.  Other classes count nowhere.  The outlet gets
-    one row per distinct (account name, location, chain, sub-channel) of its
-    visits; shares are null when the total is 0.
 
-    The visits are first reduced per outlet and attribute set (a partial
-    aggregation), then a window over those few rows per outlet forms the
-    outlet totals, so no visit rows are gathered per outlet.
+def time_share_from_parts(parts: DataFrame) -> DataFrame:
+    """The time-share report from :func:`time_share_parts` rows.
+
+    A window over the few rows of each outlet forms the outlet totals; a
+    class with a null duration counts 0.
     """
-    per_set = distinct_visits.groupBy("customer", *VISIT_ATTRIBUTES).agg(*_class_parts())
     outlet = Window.partitionBy("customer")
 
     def class_total(name: str) -> Column:
@@ -219,7 +218,7 @@ def visit_time_share(distinct_visits: DataFrame) -> DataFrame:
         micros = F.coalesce(F.sum(f"__{name}_us").over(outlet), F.lit(0))
         return F.when(nulls > 0, F.lit(0)).otherwise(micros).cast("long")
 
-    totals = per_set.select(
+    totals = parts.select(
         "customer",
         *VISIT_ATTRIBUTES,
         class_total("m").alias("__m"),
@@ -231,6 +230,21 @@ def visit_time_share(distinct_visits: DataFrame) -> DataFrame:
     ).select(*TIME_SHARE_COLUMNS)
 
 
+def visit_time_share(distinct_visits: DataFrame) -> DataFrame:
+    """Per outlet, hours and share of time in no-order, second and sales visits.
+
+    Per outlet and class the minutes are summed strictly: one null duration
+    makes that class count 0.  Other classes count nowhere.  The outlet gets
+    one row per distinct (account name, location, chain, sub-channel) of its
+    visits; shares are null when the total is 0.
+
+    The visits are first reduced per outlet and attribute set (a partial
+    aggregation), then a window over those few rows per outlet forms the
+    outlet totals, so no visit rows are gathered per outlet.
+    """
+    return time_share_from_parts(time_share_parts(distinct_visits))
+
+
 def time_share_rollup(time_share: DataFrame, by: str) -> DataFrame:
     """Class hours and total minutes of the time-share report summed per
     value of ``by`` (null is a group), with each share taken of the summed
@@ -252,24 +266,61 @@ def time_share_rollup(time_share: DataFrame, by: str) -> DataFrame:
     )
 
 
-def second_visit_day_totals(distinct_visits: DataFrame) -> DataFrame:
-    """Per (outlet, day) with a second visit: strict sums of minutes in first
-    visits (sales and no-order classes) and in second visits.
-
-    One partial aggregation on (outlet, day); null days are left out since
-    they cannot be matched to a day.
-    """
+def second_visit_day_parts(distinct_visits: DataFrame) -> DataFrame:
+    """Per (outlet, day): number of second visits and, for first and second
+    visits, rows, null durations and summed microseconds.  Additive, so
+    partial results of several loads merge by adding.  Null days are left
+    out since they cannot be matched to a day."""
     cls = F.col("class")
+    first, second = cls.isin(SALES, NO_ORDER), cls == SECOND
+    nulls = F.col("minutes").isNull()
+    us = minutes_to_micros("minutes")
     return (
         distinct_visits.where(F.col("visit_date").isNotNull())
         .groupBy("customer", "visit_date")
         .agg(
-            count_where(cls == SECOND).alias("__seconds"),
-            strict_sum_minutes("minutes", cls.isin(SALES, NO_ORDER)).alias("first_minutes"),
-            strict_sum_minutes("minutes", cls == SECOND).alias("second_minutes"),
+            count_where(second).alias("__seconds"),
+            count_where(first).alias("__first_rows"),
+            count_where(first & nulls).alias("__first_nulls"),
+            F.sum(F.when(first, us)).alias("__first_us"),
+            count_where(second & nulls).alias("__second_nulls"),
+            F.sum(F.when(second, us)).alias("__second_us"),
         )
-        .where(F.col("__seconds") > 0)
-        .drop("__seconds")
+    )
+
+
+def second_visit_days_from_parts(parts: DataFrame) -> DataFrame:
+    """Days with a second visit and their strict first and second sums."""
+    per_minute = F.lit(float(MICROS_PER_MINUTE))
+
+    def strict(rows: Column, nulls: Column, us: Column) -> Column:
+        return F.when((rows > 0) & (nulls == 0), us.cast("double") / per_minute)
+
+    return parts.where(F.col("__seconds") > 0).select(
+        "customer",
+        "visit_date",
+        strict(F.col("__first_rows"), F.col("__first_nulls"), F.col("__first_us")).alias(
+            "first_minutes"
+        ),
+        strict(F.col("__seconds"), F.col("__second_nulls"), F.col("__second_us")).alias(
+            "second_minutes"
+        ),
+    )
+
+
+def second_visit_day_totals(distinct_visits: DataFrame) -> DataFrame:
+    """Per (outlet, day) with a second visit: strict sums of minutes in first
+    visits (sales and no-order classes) and in second visits, from one
+    partial aggregation on (outlet, day)."""
+    return second_visit_days_from_parts(second_visit_day_parts(distinct_visits))
+
+
+def attach_visit_attributes(days: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Repeat each day row for every attribute set of its outlet and order
+    by outlet, then day, nulls last."""
+    joined = null_safe_join(days, attributes, "customer", "inner")
+    return joined.select(*COMPARISON_COLUMNS).orderBy(
+        F.asc_nulls_last("customer"), F.asc_nulls_last("visit_date")
     )
 
 
@@ -284,7 +335,4 @@ def second_visit_day_comparison(distinct_visits: DataFrame) -> DataFrame:
     """
     days = second_visit_day_totals(distinct_visits)
     attributes = distinct_visits.select("customer", *VISIT_ATTRIBUTES).distinct()
-    joined = null_safe_join(days, attributes, "customer", "inner")
-    return joined.select(*COMPARISON_COLUMNS).orderBy(
-        F.asc_nulls_last("customer"), F.asc_nulls_last("visit_date")
-    )
+    return attach_visit_attributes(days, attributes)
