@@ -30,7 +30,7 @@ from .functions import (
     visit_class,
 )
 from .operators import null_safe_join, unique_by_key
-from .plans import diagnostics, planning, reports, visits
+from .plans import diagnostics, planning, refresh, reports, visits
 from .session import run_folder
 from .sources import csv as csv_source
 from .sources import snapshots
@@ -273,31 +273,10 @@ def over_plan_outlets(spark: SparkSession, folder: str) -> DataFrame:
 REPORT_MONTHS = (dt.date(2019, 6, 1), dt.date(2019, 11, 1))
 
 
-def monthly_planned_visits(t: VisitTables, first: dt.date, end: dt.date) -> DataFrame:
-    """Planned visits tagged with the calendar month whose bounds contain the
-    whole planned interval (both bounds inclusive); visits planned across a
-    month boundary, or outside ``[first, end)``, belong to no month."""
-    start = dt.datetime.combine(first, dt.time())
-    stop = dt.datetime.combine(end, dt.time())
-    sel = visits.select_visits(t.visits, start, stop)
-    month = F.trunc(F.to_date("planned_start"), "month")
-    sel = sel.withColumn("month", month).where(
-        F.col("planned_end")
-        <= F.add_months(F.col("month"), 1).cast("timestamp_ntz")
-    )
-    enriched = visits.enrich_visits(sel, t.outlets)
-    resolved = planning.resolve_planned_time(
-        enriched, t.key_account_times, t.sub_channel_times, t.key_account_aliases
-    )
-    return planning.apply_overrides(resolved, t.planned_overrides)
-
-
 def monthly_outlet_report(spark: SparkSession, folder: str) -> DataFrame:
     """The outlet report for each month from June to October 2019, all
     months computed in one aggregation keyed by (month, outlet)."""
-    t = load_tables(spark, folder)
-    planned = monthly_planned_visits(t, *REPORT_MONTHS)
-    return reports.outlet_report(planned, keys=("month", "customer"))
+    return refresh.monthly_outlet_reports(load_tables(spark, folder), *REPORT_MONTHS)
 
 
 def visit_time_share_report(spark: SparkSession, folder: str) -> DataFrame:
