@@ -565,6 +565,7 @@ OUTLET_MASTER_CSV_LOAD_SQL = (
 
 # Every query stated here, by job name.
 BY_JOB = {
+    "outlet_report": OUTLET_REPORT_SQL,
     "visit_timing": VISIT_TIMING_SQL,
     "account_ids": ACCOUNT_IDS_SQL,
     "outlet_volume_parse": OUTLET_VOLUME_PARSE_SQL,

@@ -119,12 +119,13 @@ def select_visits(
     with the numeric outlet id, parsed times, duration and visit day.
 
     Repeated rows are kept.  See :func:`extract_filter` for the period rule.
+    A source without ``loaded_at`` (such as a database extract) is accepted.
     """
     kept = extract_filter(visits, start, end, status, source).where(
         F.col("visit_type").isin(*types)
     )
     typed = with_timing(kept.withColumn("customer", account_id("account")))
-    return typed.select(*SELECTED_COLUMNS)
+    return typed.select(*[c for c in SELECTED_COLUMNS if c in typed.columns])
 
 
 def enrich_visits(selected: DataFrame, outlets: DataFrame) -> DataFrame:
