@@ -115,3 +115,9 @@ TIME_SHARE_LABELS = {
     "key_account": "KeyAccount",
     "sub_channel": "SubChannel",
 }
+
+
+def labelled(df, labels: dict[str, str]):
+    """``df`` with its columns renamed to display labels (for printing or a
+    CSV report); columns without a label keep their name."""
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})

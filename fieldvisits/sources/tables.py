@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -69,6 +70,51 @@ class VisitTables:
     planned_overrides: DataFrame
 
 
-def load_tables(spark: SparkSession, folder: str) -> VisitTables:
-    """Lazily bind all six tables stored as Parquet files in ``folder``."""
-    return VisitTables(**{n: read_table(spark, folder, n) for n in schemas.SCHEMAS})
+class FolderTables:
+    """The six tables of a folder, each bound on first use.
+
+    Binding reads a table's footer to check its columns, so a job pays only
+    for the tables it uses.  Attributes match :class:`VisitTables`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._folder, name)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return self._read("visits")
+
+    @cached_property
+    def outlets(self) -> DataFrame:
+        return self._read("outlets")
+
+    @cached_property
+    def key_account_times(self) -> DataFrame:
+        return self._read("key_account_times")
+
+    @cached_property
+    def sub_channel_times(self) -> DataFrame:
+        return self._read("sub_channel_times")
+
+    @cached_property
+    def key_account_aliases(self) -> DataFrame:
+        return self._read("key_account_aliases")
+
+    @cached_property
+    def planned_overrides(self) -> DataFrame:
+        return self._read("planned_overrides")
+
+    def replaced(self, **tables: DataFrame) -> VisitTables:
+        """All six tables, with the given ones replaced (for example a new
+        rule table)."""
+        current = {n: getattr(self, n) for n in VisitTables.__dataclass_fields__ if n not in tables}
+        return VisitTables(**current, **tables)
+
+
+def load_tables(spark: SparkSession, folder: str) -> FolderTables:
+    """The six tables stored as Parquet files in ``folder``, bound lazily."""
+    return FolderTables(spark, folder)
