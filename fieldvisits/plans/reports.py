@@ -72,13 +72,14 @@ def _duration_bands(max_minutes: float, volume_max_minutes: float) -> tuple[Colu
 
 def _outlet_aggregates(max_minutes: float, volume_max_minutes: float) -> list[Column]:
     summed, core = _duration_bands(max_minutes, volume_max_minutes)
+    core_volume = F.when(core, extract_number("volume"))
     return [
         F.coalesce(F.sum(F.when(summed, F.col("planned_minutes").cast("long"))), F.lit(0))
         .cast("long")
         .alias("planned_minutes"),
         F.coalesce(sum_minutes("minutes", summed), F.lit(0.0)).alias("actual_minutes"),
         F.count(F.lit(1)).alias("visit_count"),
-        F.avg(F.when(core, extract_number("volume"))).alias("volume"),
+        safe_divide(exact_sum(core_volume), F.count(core_volume)).alias("volume"),
         count_where(core).alias("core_visits"),
     ]
 
@@ -105,28 +106,21 @@ def outlet_totals(
     )
 
 
-def outlet_report(
+def outlet_report_totals(
     planned_visits: DataFrame,
     max_minutes: float = schemas.MAX_VISIT_MINUTES,
     volume_max_minutes: float = schemas.VOLUME_MAX_MINUTES,
-    location_tag: str = "  FL",
     keys: Sequence[str] = ("customer",),
 ) -> DataFrame:
-    """Planned against actual hours and volume per hour, per outlet.
-
-    An outlet is listed when it has a visit longer than zero and shorter than
-    ``volume_max_minutes``.  It gets one row per distinct (name, chain,
-    location) of its master rows and per distinct planned visit length of its
-    visits up to ``max_minutes``.  The location is shown without its first
-    state tag; the chain is shown as in the master.
+    """The single aggregation behind :func:`outlet_report`: per outlet the
+    totals of :func:`outlet_totals`, the set of (name, chain, location) of its
+    visits and the set of planned visit lengths.
 
-    The totals, the attribute set and the planned lengths come out of a
-    single aggregation on the outlet id; both sets are bounded by the master
-    and rule tables, not by the number of visits.  ``keys`` may add grouping
-    columns in front of the outlet id, such as a report month.
+    Both sets are bounded by the master and rule tables, not by the number of
+    visits, so the aggregation also serves as streaming state per outlet.
     """
     attrs = F.struct("name", "key_account", "location")
-    per_outlet = (
+    return (
         planned_visits.where(F.col("minutes") <= max_minutes)
         .groupBy(*keys)
         .agg(
@@ -134,10 +128,18 @@ def outlet_report(
             F.collect_set(attrs).alias("__attrs"),
             F.collect_set("planned_minutes").alias("__plans"),
         )
-        .where(F.col("core_visits") > 0)
     )
+
+
+def outlet_report_rows(
+    totals: DataFrame, location_tag: str = "  FL", keys: Sequence[str] = ("customer",)
+) -> DataFrame:
+    """Report rows from :func:`outlet_report_totals`: outlets with a core
+    visit, one row per attribute set and planned length, with hours and
+    volume per hour."""
     rows = (
-        per_outlet.withColumn("__attr", F.explode_outer("__attrs"))
+        totals.where(F.col("core_visits") > 0)
+        .withColumn("__attr", F.explode_outer("__attrs"))
         .withColumn("planned_visit_minutes", F.explode_outer("__plans"))
         .withColumns(
             {
@@ -159,6 +161,30 @@ def outlet_report(
     ).select(*[k for k in keys if k != "customer"], *OUTLET_REPORT_COLUMNS)
 
 
+def outlet_report(
+    planned_visits: DataFrame,
+    max_minutes: float = schemas.MAX_VISIT_MINUTES,
+    volume_max_minutes: float = schemas.VOLUME_MAX_MINUTES,
+    location_tag: str = "  FL",
+    keys: Sequence[str] = ("customer",),
+) -> DataFrame:
+    """Planned against actual hours and volume per hour, per outlet.
+
+    An outlet is listed when it has a visit longer than zero and shorter than
+    ``volume_max_minutes``.  It gets one row per distinct (name, chain,
+    location) of its master rows and per distinct planned visit length of its
+    visits up to ``max_minutes``.  The location is shown without its first
+    state tag; the chain is shown as in the master.
+
+    The totals, the attribute set and the planned lengths come out of a
+    single aggregation on the outlet id (see :func:`outlet_report_totals`).
+    ``keys`` may add grouping columns in front of the outlet id, such as a
+    report month.
+    """
+    totals = outlet_report_totals(planned_visits, max_minutes, volume_max_minutes, keys)
+    return outlet_report_rows(totals, location_tag, keys)
+
+
 def hours_rollup(report: DataFrame, by: str = "location") -> DataFrame:
     """Planned hours, actual hours and volume summed over the outlet report
     per value of ``by`` (null is a group).
