@@ -313,6 +313,19 @@ def second_visit_day_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return back.orderBy(F.asc_nulls_last("customer"), F.asc_nulls_last("visit_date"))
 
 
+def outlet_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The outlet report under its display labels, written as a CSV report
+    with a header under the shared folder and returned as read back from it.
+
+    The report is written by as many tasks as it has partitions, one file
+    each; the read binds the columns by their labels.
+    """
+    report = schemas.labelled(_outlet_report(load_tables(spark, folder)), schemas.OUTLET_REPORT_LABELS)
+    path = run_folder(spark, "outlet_report_csv")
+    csv_source.write_csv_report(report, path)
+    return csv_source.read_csv_report(spark, path, report.schema)
+
+
 def outlet_second_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet: days that needed a second visit, days without a first
     visit, and total and mean second-visit minutes."""

@@ -15,6 +15,8 @@ columns as decimals, in both engines, so results agree to the last bit.
 
 from __future__ import annotations
 
+from . import schemas
+
 TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 NUMBER_PATTERN = r"-?(?:[0-9][0-9,]*(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
@@ -183,6 +185,13 @@ def _report_rollup(by: str) -> str:
 LOCATION_HOURS_ROLLUP_SQL = _report_rollup("location")
 KEY_ACCOUNT_HOURS_ROLLUP_SQL = _report_rollup("key_account")
 
+# The outlet report under its display labels.
+OUTLET_REPORT_CSV_SQL = (
+    f"WITH {PLANNED}, report AS ({_outlet_report_body('planned')}) SELECT "
+    + ", ".join(f'{c} AS "{label}"' for c, label in schemas.OUTLET_REPORT_LABELS.items())
+    + " FROM report"
+)
+
 OVER_PLAN_OUTLETS_SQL = (
     f"WITH {PLANNED}, report AS ({_outlet_report_body('planned')}) "
     "SELECT DISTINCT customer, name, key_account, location, planned_hours, actual_hours, "
@@ -566,6 +575,7 @@ OUTLET_MASTER_CSV_LOAD_SQL = (
 # Every query stated here, by job name.
 BY_JOB = {
     "outlet_report": OUTLET_REPORT_SQL,
+    "outlet_report_csv": OUTLET_REPORT_CSV_SQL,
     "visit_timing": VISIT_TIMING_SQL,
     "account_ids": ACCOUNT_IDS_SQL,
     "outlet_volume_parse": OUTLET_VOLUME_PARSE_SQL,

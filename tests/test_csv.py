@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldvisits import schemas
+from fieldvisits import jobs, schemas
 from fieldvisits.sources.csv import (
     read_csv_report,
     read_outlet_master_csv,
@@ -54,3 +54,14 @@ def test_report_round_trip_keeps_empty_and_null_apart(spark, scratch):
     write_csv_report(df, f"{scratch}/r")
     back = read_csv_report(spark, f"{scratch}/r", df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_labelled_outlet_report_reads_back_unchanged(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    report = jobs.outlet_report(spark, folder)
+    back = jobs.outlet_report_csv(spark, folder)
+    assert back.columns == [schemas.OUTLET_REPORT_LABELS[c] for c in report.columns]
+    assert [f.dataType for f in back.schema] == [
+        f.dataType for f in report.schema
+    ]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
