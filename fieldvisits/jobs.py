@@ -285,6 +285,16 @@ def visit_time_share_report(spark: SparkSession, folder: str) -> DataFrame:
     return _time_share(load_tables(spark, folder))
 
 
+def visit_time_share_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The time-share report under its display labels, written as a CSV
+    report with a header under the shared folder and returned as read back
+    from it."""
+    report = schemas.labelled(_time_share(load_tables(spark, folder)), schemas.TIME_SHARE_LABELS)
+    path = run_folder(spark, "visit_time_share_csv")
+    csv_source.write_csv_report(report, path)
+    return csv_source.read_csv_report(spark, path, report.schema)
+
+
 def key_account_time_share(spark: SparkSession, folder: str) -> DataFrame:
     """Class hours and shares per chain from the time-share report."""
     return reports.time_share_rollup(_time_share(load_tables(spark, folder)), "key_account")

@@ -266,6 +266,14 @@ time_share AS (
 VISIT_TIME_SHARE_REPORT_SQL = f"WITH {TIME_SHARE} SELECT * FROM time_share"
 
 
+# The time-share report under its display labels.
+VISIT_TIME_SHARE_CSV_SQL = (
+    f"WITH {TIME_SHARE} SELECT "
+    + ", ".join(f'{c} AS "{label}"' for c, label in schemas.TIME_SHARE_LABELS.items())
+    + " FROM time_share"
+)
+
+
 def _time_share_rollup(by: str) -> str:
     parts = ["no_order_hours", "second_hours", "sales_hours", "total_minutes"]
     sums = ", ".join(f"{decimal_sum(p)} AS {p}" for p in parts)
@@ -604,6 +612,7 @@ BY_JOB = {
     "visit_repeat_rows": VISIT_REPEAT_ROWS_SQL,
     "location_hours_rollup": LOCATION_HOURS_ROLLUP_SQL,
     "visit_time_share_report": VISIT_TIME_SHARE_REPORT_SQL,
+    "visit_time_share_csv": VISIT_TIME_SHARE_CSV_SQL,
     "second_visit_day_comparison": SECOND_VISIT_DAY_COMPARISON_SQL,
     "key_account_hours_rollup": KEY_ACCOUNT_HOURS_ROLLUP_SQL,
     "over_plan_outlets": OVER_PLAN_OUTLETS_SQL,

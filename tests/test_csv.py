@@ -65,3 +65,12 @@ def test_labelled_outlet_report_reads_back_unchanged(spark, data_dir):
         f.dataType for f in report.schema
     ]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+
+
+def test_labelled_time_share_report_reads_back_unchanged(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    report = jobs.visit_time_share_report(spark, folder)
+    back = jobs.visit_time_share_csv(spark, folder)
+    assert back.columns == [schemas.TIME_SHARE_LABELS[c] for c in report.columns]
+    assert [f.dataType for f in back.schema] == [f.dataType for f in report.schema]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
