@@ -32,24 +32,24 @@ def build_session(master: str | None = None, app_name: str = "fieldvisits", **co
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
+    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``,
+    else the folder given to ``SparkContext.setCheckpointDir``.
 
-    When the setting is missing and Spark runs in local mode, a fresh local
-    folder is made and registered as the checkpoint folder.  On a cluster a
-    missing setting is an error, since a machine-local folder would not be
-    seen by other executors.
+    When neither is set and Spark runs in local mode, a fresh local folder is
+    made and given to ``setCheckpointDir`` (the setting itself cannot be
+    changed in a running session).  On a cluster a missing setting is an
+    error, since a machine-local folder would not be seen by other executors.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     folder = tempfile.mkdtemp(prefix="fieldvisits-")
     log.warning("spark.checkpoint.dir is not set; using local folder %s", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
