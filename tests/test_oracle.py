@@ -57,3 +57,47 @@ def test_every_comparison_day_has_a_second_visit(spark, folder):
 def test_rule_table_repeats_fail_on_odd_tables(spark, data_dir):
     with pytest.raises(Exception, match="repeated key"):
         jobs.outlet_report(spark, f"{data_dir}/odd").collect()
+
+
+# Jobs that look up planned minutes or repaired chain names: the odd tables
+# repeat keys in the alias and standard-time tables, so these must stop.
+RULE_TABLE_JOBS = {
+    "outlet_report",
+    "outlet_report_csv",
+    "key_account_repair",
+    "lookup_fanout_check",
+    "planned_time_source_counts",
+    "location_hours_rollup",
+    "key_account_hours_rollup",
+    "over_plan_outlets",
+    "monthly_outlet_report",
+    "resolve_planned_time",
+    "apply_overrides",
+    "outlet_totals",
+    "outlet_planned_minutes",
+    "unmatched_key_accounts",
+    "planned_vs_actual_by_sub_channel",
+    "standard_time_estimate",
+}
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    return duck_connection(f"{data_dir}/odd")
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_on_odd_tables(spark, data_dir, odd_duck, name):
+    """On tables with nulls, repeated rows and repeated keys, a job either
+    matches its statement or, when it needs a rule table, stops on the
+    repeated key instead of returning multiplied rows."""
+    job = getattr(jobs, name)
+    if name in RULE_TABLE_JOBS:
+        with pytest.raises(Exception, match="repeated key in"):
+            job(spark, f"{data_dir}/odd").collect()
+        return
+    df = job(spark, f"{data_dir}/odd")
+    cur = odd_duck.execute(oracle_sql.BY_JOB[name])
+    assert [d[0] for d in cur.description] == df.columns
+    only_spark, only_duck = diff([tuple(r) for r in df.collect()], cur.fetchall())
+    assert not only_spark and not only_duck
