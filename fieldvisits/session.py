@@ -11,13 +11,21 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions.
+# partition counts from runtime sizes and splits skewed join partitions.  The
+# streaming jobs keep state for every key they have seen (no watermark), so
+# their state lives in RocksDB on local disk rather than in the JVM heap, and
+# each micro-batch checkpoints only the changed state (changelog).  A
+# query's state store is fixed when it first starts from a new checkpoint.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

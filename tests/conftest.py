@@ -4,11 +4,16 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from fieldvisits.session import RECOMMENDED_CONF
+
 
 @pytest.fixture(scope="session")
 def spark():
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     builder = (
-        SparkSession.builder.master("local[*]")
+        builder.master("local[*]")
         .appName("fieldvisits-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
