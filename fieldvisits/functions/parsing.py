@@ -40,32 +40,17 @@ def parse_timestamp(text) -> Column:
     return F.when(c.rlike(TIMESTAMP_LAYOUT), c.try_cast("timestamp_ntz"))
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
-def wall_clock_micros(ts) -> Column:
-    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00:00.
-
-    Built from the calendar day and the time fields, so no time zone (and no
-    daylight-saving shift of the session's zone) enters the value.
-    """
-    c = as_col(ts)
-    seconds = F.extract(F.lit("SECOND"), c)
-    return (
-        F.unix_date(F.to_date(c)).cast("long") * MICROS_PER_DAY
-        + F.hour(c).cast("long") * 3_600_000_000
-        + F.minute(c).cast("long") * 60_000_000
-        + (seconds * 1_000_000).cast("long")
-    )
-
-
 def duration_micros(start, end) -> Column:
     """Signed whole microseconds from ``start`` to ``end``; null if either is null.
 
-    Taken on the wall clock: a visit across a daylight-saving change lasts
-    as long as its clock times say, whatever the session's time zone.
+    The values are wall-clock timestamps (``timestamp_ntz``), which carry no
+    time zone, so the difference is taken on the clock: a visit across a
+    daylight-saving change lasts as long as its clock times say, whatever
+    the session's time zone.  Each timestamp is read once, so the parse
+    behind it is not repeated when Catalyst copies the duration into a
+    pushed-down filter.
     """
-    return wall_clock_micros(end) - wall_clock_micros(start)
+    return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
 
 
 def duration_minutes(start, end) -> Column:

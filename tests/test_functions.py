@@ -10,6 +10,7 @@ from fieldvisits import schemas
 from fieldvisits.functions import (
     account_id,
     clean_location,
+    duration_micros,
     duration_minutes,
     extract_number,
     is_excluded_code,
@@ -58,6 +59,27 @@ def test_duration_minutes_is_exact_and_signed(spark):
     assert got == [1.5, 1441.5, -60.0, None]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Lord_Howe"])
+def test_duration_follows_the_wall_clock_in_any_session_zone(spark, zone):
+    # clock times around daylight-saving changes of the zones above
+    df = spark.createDataFrame(
+        [
+            ("2019-03-10 01:59:00", "2019-03-10 03:01:00.5"),
+            ("2019-11-03 00:30:00", "2019-11-03 02:30:00.123456789"),
+            ("2019-04-07 01:45:00", "2019-04-07 02:15:00"),
+            ("1969-12-31 23:59:59.999999", "1970-01-01 00:00:00"),
+        ],
+        "a string, b string",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r[0] for r in df.select(duration_micros(parse_timestamp("a"), parse_timestamp("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [3_720_500_000, 7_200_123_456, 1_800_000_000, 1]
+
+
 def test_account_id(spark):
     texts = ["0600000042", " 600000042 ", " 0042 ", "+7", "-3", "junk", "N/A", "", "42.0", "4e2",
              "12345678901234567890", None]
