@@ -76,8 +76,8 @@ def account_id(text) -> Column:
     go.  Junk ('N/A', '', '42.0', '4e2') and numbers too long for 64 bits
     give null.
     """
-    digits = F.regexp_extract(as_col(text), ACCOUNT_LAYOUT, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    # no match extracts '', which the cast turns into null
+    return F.regexp_extract(as_col(text), ACCOUNT_LAYOUT, 1).try_cast("long")
 
 
 def extract_number(text) -> Column:
@@ -88,8 +88,9 @@ def extract_number(text) -> Column:
     '(12)' -> 12, '.5' -> 0.5, '1e3' -> 1000.  No number, empty or null text
     gives null.
     """
+    # no match extracts '', which the cast turns into null
     found = F.regexp_extract(as_col(text), NUMBER_PATTERN, 0)
-    return F.when(found != "", F.replace(found, F.lit(","), F.lit("")).try_cast("double"))
+    return F.replace(found, F.lit(","), F.lit("")).try_cast("double")
 
 
 def remove_first(text, tag: str) -> Column:
