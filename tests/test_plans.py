@@ -42,3 +42,11 @@ def test_outlet_report_plan(spark, folder):
 def test_no_python_evaluation(spark, folder, name):
     text = plan(getattr(jobs, name)(spark, folder))
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_each_timestamp_is_parsed_at_most_twice_in_the_scan_stage(spark, folder):
+    """The duration reads each parsed timestamp once, so the pushed-down
+    duration filter and the projection above it parse each text once each."""
+    text = plan(jobs.outlet_report(spark, folder))
+    for column in ("execution_start", "execution_end"):
+        assert 1 <= text.count(f"RLIKE({column}#") <= 2
