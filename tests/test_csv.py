@@ -74,3 +74,22 @@ def test_labelled_time_share_report_reads_back_unchanged(spark, data_dir):
     assert back.columns == [schemas.TIME_SHARE_LABELS[c] for c in report.columns]
     assert [f.dataType for f in back.schema] == [f.dataType for f in report.schema]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+
+
+def test_outlet_master_split_across_tasks(spark, scratch):
+    # made-up master rows without line breaks, in one file
+    rows = [(i, f"Outlet {i}", f"{i},000", "Town  FL", "CHAIN, INC", "RETAIL", "  ") for i in range(3000)]
+    df = spark.createDataFrame(rows, schemas.OUTLETS)
+    path = f"{scratch}/big_master"
+    write_outlet_master_csv(df.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split = read_outlet_master_csv(spark, path, multi_line=False)
+        tasks = split.rdd.getNumPartitions()
+        got = sorted(split.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 1
+    assert got == sorted(df.collect(), key=str)
+    assert sorted(read_outlet_master_csv(spark, path).collect(), key=str) == got
