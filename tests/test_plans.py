@@ -44,9 +44,11 @@ def test_no_python_evaluation(spark, folder, name):
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_each_timestamp_is_parsed_at_most_twice_in_the_scan_stage(spark, folder):
-    """The duration reads each parsed timestamp once, so the pushed-down
-    duration filter and the projection above it parse each text once each."""
-    text = plan(jobs.outlet_report(spark, folder))
+@pytest.mark.parametrize("name", ["outlet_report", "monthly_outlet_report", "visit_quality_counts"])
+def test_each_timestamp_is_parsed_at_most_twice(spark, folder, name):
+    """Durations and checks read each parsed timestamp as a column, so a
+    pushed-down duration filter and the projection above it parse each text
+    once each, and the quality checks share one parse."""
+    text = plan(getattr(jobs, name)(spark, folder))
     for column in ("execution_start", "execution_end"):
         assert 1 <= text.count(f"RLIKE({column}#") <= 2
