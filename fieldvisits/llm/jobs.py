@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldvisits.llm.exact_dedup import mark_copies
 from fieldvisits.llm.jaccard_join import similar_documents
+from fieldvisits.llm.mixing import mix_sources
+from fieldvisits.llm.secret_scan import document_findings, scan_new_blobs
 from fieldvisits.llm.tables import table
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: 4-word shingles, similarity 0.85 or more."""
     return similar_documents(table(spark, folder, "documents"), percent=85, shingle_words=4)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts; the newest document (largest id) stays."""
+    return mark_copies(table(spark, folder, "documents"), keep_largest=True)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of 1.5 times the corpus."""
+    return mix_sources(table(spark, folder, "documents")).drop("source")
+
+
+def _span_summary(kinds: Sequence[str]) -> list[Column]:
+    """Counts per kind, a digest of these kinds' spans, and all spans as text."""
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *wanted: F.filter("findings", lambda s: s["kind"].isin(*wanted))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return [*counts, F.sha2(line(of(*kinds)).cast("binary"), 256).alias("base_sha256"), line(F.col("findings")).alias("spans")]
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, each distinct content scanned once."""
+    docs = table(spark, folder, "documents")
+    return document_findings(docs, scan_new_blobs(docs)).select("doc_id", *_span_summary(["assign", "access", "hex"]))
