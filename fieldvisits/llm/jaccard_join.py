@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldvisits.llm.components import checkpointed, connected_components
+from fieldvisits.llm.counts import corpus_counts
+from fieldvisits.llm.tables import key_runs
 from fieldvisits.llm.words import mix, shingle_sets, shingles, slices, words
 
 COUNT_SLOTS = 1 << 21
-COUNT_BLOCKS = 32
 _SIGNED = np.int64
 
 
@@ -43,38 +44,22 @@ def _sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], list[int
     return members, [node if len(x) else None for x, node in zip(members, nodes.tolist())]
 
 
-def _slot(members: np.ndarray, slots: int) -> np.ndarray:
-    return (members & np.uint64(slots - 1)).astype(np.int64)
+def _slot(members: np.ndarray) -> np.ndarray:
+    return (members & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
 
 
-def shingle_levels(docs: DataFrame, size: int, slots: int = COUNT_SLOTS) -> np.ndarray:
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
     """How common the shingles of each slot are in all documents, on a log scale (0-255)."""
-    width = slots // COUNT_BLOCKS
 
-    def count(batches):
-        counts = np.zeros(slots, np.uint32)
-        for batch in batches:
-            for part in slices(batch):
-                found, _ = shingles(words(part.column("text")), size)
-                counts += np.bincount(_slot(found, slots), minlength=slots).astype(np.uint32)
-        counts = np.minimum(counts, 65535).astype(np.uint16).reshape(COUNT_BLOCKS, width)
-        yield pa.RecordBatch.from_pydict({"block": list(range(COUNT_BLOCKS)), "counts": [row.tobytes() for row in counts]})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, row in zip(batch["block"].to_pylist(), batch["counts"]):
-                sums[block] = sums.get(block, 0) + np.frombuffer(row.as_buffer(), np.uint16).astype(np.uint64)
-        for block, total in sums.items():
-            level = np.minimum(np.log2(total + 1.0) * 6, 255).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"block": [block], "counts": [level.tobytes()]})
+    def count(batch):
+        total = np.zeros(COUNT_SLOTS, np.int64)
+        for part in slices(batch):
+            found, _ = shingles(words(part["text"]), size)
+            total += np.bincount(_slot(found), minlength=COUNT_SLOTS)
+        return total
 
-    schema = "block long, counts binary"
-    merged = docs.select("text").mapInArrow(count, schema).repartition(COUNT_BLOCKS, "block").mapInArrow(add, schema)
-    levels = np.zeros((COUNT_BLOCKS, width), np.uint8)
-    for row in merged.collect():  # COUNT_BLOCKS rows, slots bytes in total
-        levels[row["block"]] = np.frombuffer(row["counts"], np.uint8)
-    return levels.reshape(slots)
+    counts = corpus_counts(docs.select("text"), count, COUNT_SLOTS)
+    return np.minimum(np.log2(counts + 1.0) * 6, 255).astype(np.uint8)
 
 
 def _least_overlap(size, percent: int):
@@ -101,7 +86,7 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         continue
                     seen.add(node)
                     keep = len(members) - _least_overlap(len(members), percent) + 1
-                    order = (levels.value[_slot(members, COUNT_SLOTS)].astype(np.uint64) << np.uint64(56)) | (members >> np.uint64(8))
+                    order = (levels.value[_slot(members)].astype(np.uint64) << np.uint64(56)) | (members >> np.uint64(8))
                     first = np.argpartition(order, keep - 1)[:keep] if keep < len(order) else np.arange(keep)
                     rare.append(members[first[np.argsort(order[first])]])
                     nodes.append(node)
@@ -118,22 +103,6 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(file, "shingle long, node long, size int, place int")
 
 
-def _runs(batches, key: str) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that no run of equal keys is split between two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch[key].to_numpy(zero_copy_only=False)
-        cut = int(np.searchsorted(keys, keys[-1], "left"))
-        if cut or (held and held[-1][key][-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()[0]
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
 def _merge(entries: DataFrame, percent: int) -> DataFrame:
     """Lists with two nodes or more, each entry with the hub it is compared with."""
 
@@ -141,7 +110,7 @@ def _merge(entries: DataFrame, percent: int) -> DataFrame:
         key = hub = None
         hub_size = 0
         last = -1
-        for batch in _runs(batches, "shingle"):
+        for batch in key_runs(batches, "shingle"):
             keys = batch["shingle"].to_numpy()
             node, size = batch["node"].to_numpy(), batch["size"].to_numpy()
             same = (keys[1:] == keys[:-1]) & (node[1:] == node[:-1])
@@ -168,7 +137,7 @@ def _open_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFr
     """Pairs (a, b) that meet in a list, may still link and are not yet connected."""
 
     def pairs(batches):
-        for batch in _runs(batches, "shingle"):
+        for batch in key_runs(batches, "shingle"):
             keys = batch["shingle"].to_numpy()
             node, size, place, hub, part = (batch[c].to_numpy() for c in ("node", "size", "place", "hub", "component"))
             edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))

@@ -1,9 +1,40 @@
-"""Tables of a corpus folder."""
+"""Tables of a corpus folder, samples of them, and runs of sorted rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of ``rows`` (doc_id, ...) at most, always the same, drawn by a hash of doc_id.
+
+    Small enough to be sent to every task when ``most`` is.
+    """
+    parts = 1 << 20
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < round(parts * share))
+
+
+def key_runs(batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that no run of equal keys is split between two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1], "left"))
+        if cut or (held and held[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
