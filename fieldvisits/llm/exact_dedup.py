@@ -22,16 +22,19 @@ MAX_SHARES = 1024
 SPLITTER_CHARS = 32
 
 
-def mark_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
+def mark_copies(docs: DataFrame, keep_largest: bool = False, with_row: bool = False) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for each row of ``docs`` (doc_id, text).
 
     Texts are equal when they are the same after A-Z became a-z; null counts as
     empty, and empty texts equal each other.  Of each group one row is kept, the
     one with the smallest doc_id or, with ``keep_largest``, the largest.  If that
     doc_id is repeated in the group one of its rows is kept; null ids are kept
-    only where a group has no other.  Other columns are ignored.
+    only where a group has no other.  With ``with_row`` the input row comes along in a
+    struct ``row``; otherwise other columns are ignored.
     """
-    rows = docs.select("doc_id", fold_case(text_or_empty()).alias("body"))
+    row = [F.struct(*docs.columns).alias("row")] if with_row else []
+    carried = ["row"] if with_row else []
+    rows = docs.select("doc_id", fold_case(text_or_empty()).alias("body"), *row)
     rows = rows.withColumn("digest", F.xxhash64("body"))
     share = max(1, docs.count() // MAX_SHARES)
     large = rows.groupBy("digest").count().where(F.col("count") > share)
@@ -44,6 +47,7 @@ def mark_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
         F.substring("body", 1, SPLITTER_CHARS).alias("head"),
         F.coalesce("pieces", F.lit(1)).alias("pieces"),
         F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(0)).alias("piece"),
+        *carried,
     )
     ranges = ["head", "digest", "piece"]
     best = F.desc_nulls_last("doc_id") if keep_largest else F.asc_nulls_last("doc_id")
@@ -57,6 +61,7 @@ def mark_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
         (F.row_number().over(equal) == 1).alias("first"),
         (F.col("pieces") > 1).alias("cut"),
         F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"),
+        *carried,
     )
     marked = checkpointed(marked)
 
@@ -72,4 +77,5 @@ def mark_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
         F.coalesce("all_size", "group_size").alias("group_size"),
         (F.col("first") & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"),
         "text_sha256",
+        *carried,
     )
