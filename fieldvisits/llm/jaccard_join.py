@@ -164,8 +164,8 @@ def _open_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFr
     return mixed.mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _probe(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _members(texts: DataFrame, size: int) -> DataFrame:
+    """(node, members): the whole shingle sets of ``texts`` (node, text)."""
 
     def members(batches):
         for batch in batches:
@@ -175,6 +175,12 @@ def _probe(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                 rows = pa.RecordBatch.from_pydict({"node": part["node"], "members": pa.array([x.tobytes() for x in sets], pa.binary())})
                 yield rows.filter(own)  # a repeated doc_id also brings the texts of its other rows
 
+    return texts.mapInArrow(members, "node long, members binary")
+
+
+def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+
     def overlap(batches):
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
@@ -185,10 +191,8 @@ def _probe(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                 keep[i] = shared * 100 >= percent * (len(x) + len(y) - shared)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    sets = texts.join(wanted, "node", "left_semi").mapInArrow(members, "node long, members binary")
     sides = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return sides.select("a", "b", "x", "y").mapInArrow(overlap, "a long, b long")
+    return checkpointed(sides.select("a", "b", "x", "y").mapInArrow(overlap, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -218,16 +222,17 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     lists = checkpointed(_merge(_short_lists(docs, shingle_words, percent), percent))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-        keys = first.join(ends, "node", "left_semi")
-        texts = docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"])).select("node", "text")
-        return checkpointed(_probe(pairs, texts, shingle_words, percent))
-
     tried = lists.where("hub <> node").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    links = verified(checkpointed(tried.distinct()))
-    open_pairs = checkpointed(_open_pairs(lists, connected_components(links), percent).join(tried.distinct(), ["a", "b"], "left_anti"))
-    links = links.union(verified(open_pairs))
+    tried = checkpointed(tried.distinct())
+    # Nodes that never met a hub of fitting size have no pair to compare, now or later.
+    ends = tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "node")
+    keys = first.join(ends, "node", "left_semi")
+    texts = docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"])).select("node", "text")
+    sets = checkpointed(_members(texts, shingle_words))
+
+    links = _probe(tried, sets, percent)
+    open_pairs = _open_pairs(lists, connected_components(links), percent).join(tried, ["a", "b"], "left_anti")
+    links = links.union(_probe(open_pairs, sets, percent))
     members = connected_components(links)
     smallest = first.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     group = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
