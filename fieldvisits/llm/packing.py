@@ -14,9 +14,11 @@ import os
 from bisect import bisect_right, insort
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,7 +27,9 @@ TIERS = (512, 1024, 2048)
 STEP_TOKENS = 64 * 2048
 #: Tokens that a task gathers before it packs them.
 BLOCK_TOKENS = 16 * STEP_TOKENS
-CACHED_WORDS = 500_000
+#: Texts that are encoded together, and distinct words whose ids a task remembers.
+ENCODED_ROWS = 256
+CACHED_WORDS = 1_500_000
 _WIDTH = 4  # bytes of an id
 
 
@@ -36,9 +40,17 @@ class Piece(NamedTuple):
     ids: bytes
 
 
+def _stem(part: str) -> tuple[str, str]:
+    """A part without what the tokenizer drops or splits off anyway: ASCII capitals, a last mark."""
+    if part.isascii():
+        part = part.lower()
+    return (part[:-1], part[-1]) if part[-1:] in (".", ",") and part[-2:-1].isalpha() else (part, "")
+
+
 @lru_cache(maxsize=1)
-def encoder(model: str) -> Callable[[str], bytes]:
-    """A function from text to little-endian 32-bit ids for a tokenizer that splits at blanks.
+def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to little-endian 32-bit ids, for a tokenizer that ignores
+    case, splits at blanks and parts letters from marks.
 
     It encodes each distinct blank-separated part once and remembers the ids.
     """
@@ -48,15 +60,16 @@ def encoder(model: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(model)
     known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
-        if missing := [x for x in set(parts) if x not in known]:
-            if len(known) + len(missing) > CACHED_WORDS:
-                known.clear()
-                missing = list(set(parts))
-            for part, found in zip(missing, tokenizer.encode_batch(missing, add_special_tokens=False)):
-                known[part] = b"".join(i.to_bytes(_WIDTH, "little") for i in found.ids)
-        return b"".join(map(known.__getitem__, parts))
+    def encode(texts: list[str]) -> list[bytes]:
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        missing = {part: _stem(part) for part in set().union(*parts) if part not in known}
+        stems = [x for x in {x for pair in missing.values() for x in pair} if x not in known]
+        for stem, found in zip(stems, tokenizer.encode_batch(stems, add_special_tokens=False)):
+            known[stem] = np.array(found.ids, "<u4").tobytes()
+        known.update([(part, known[stem] + known[mark]) for part, (stem, mark) in missing.items()])
+        return [b"".join(map(known.__getitem__, x)) for x in parts]
 
     return encode
 
@@ -139,8 +152,10 @@ def pack_documents(
 
         waiting, tokens = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
+            texts = batch["text"].fill_null("")
+            parts = (encode(texts.slice(i, ENCODED_ROWS).to_pylist()) for i in range(0, len(texts), ENCODED_ROWS))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(parts)):
+                ids += end
                 length = len(ids) // _WIDTH
                 waiting.append(Piece(length, 0, (doc_id, length), ids))
                 tokens += length
