@@ -2,10 +2,9 @@
 
 from .aggregates import (
     count_where,
-    exact_sum,
     minutes_to_micros,
     safe_divide,
-    strict_exact_sum,
+    strict_sum,
     strict_sum_minutes,
     sum_minutes,
 )
@@ -43,7 +42,6 @@ __all__ = [
     "count_where",
     "duration_micros",
     "duration_minutes",
-    "exact_sum",
     "extract_number",
     "folded_ending",
     "is_excluded_code",
@@ -51,7 +49,7 @@ __all__ = [
     "parse_timestamp",
     "remove_first",
     "safe_divide",
-    "strict_exact_sum",
+    "strict_sum",
     "strict_sum_minutes",
     "sum_minutes",
     "visit_class",

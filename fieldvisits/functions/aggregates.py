@@ -1,8 +1,7 @@
 """Aggregate and arithmetic expressions shared by the reports.
 
 Durations are summed as whole microseconds and divided once, so a total does
-not depend on the order in which partitions are combined.  Other doubles are
-summed as wide decimals for the same reason.
+not depend on the order in which partitions are combined.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from pyspark.sql import functions as F
 from ._util import as_col
 from .parsing import MICROS_PER_MINUTE
 
-# Sum type for doubles that must add up the same way on any partitioning.
-EXACT_SUM_TYPE = "decimal(38,12)"
-
 
 def count_where(cond: Column) -> Column:
     """Number of rows for which ``cond`` is true (null counts as false)."""
@@ -51,16 +47,10 @@ def strict_sum_minutes(minutes, where: Column | None = None) -> Column:
     return F.when((rows > 0) & (nulls == 0), sum_minutes(m, cond))
 
 
-def exact_sum(values) -> Column:
-    """Sum of doubles, skipping nulls, added as decimals so that partition
-    order cannot change the result."""
-    return F.sum(as_col(values).cast(EXACT_SUM_TYPE)).cast("double")
-
-
-def strict_exact_sum(values) -> Column:
+def strict_sum(values) -> Column:
     """Sum of doubles that is null if any value of the group is null."""
     v = as_col(values)
-    return F.when(F.count(v) == F.count(F.lit(1)), exact_sum(v))
+    return F.when(F.count(v) == F.count(F.lit(1)), F.sum(v.cast("double")))
 
 
 def safe_divide(numerator, denominator) -> Column:

@@ -16,10 +16,10 @@ from ._util import as_col
 # Layout accepted for execution times: date, one blank, time, and an optional
 # fraction of up to nine digits.  Anything else (other layouts, surrounding
 # blanks, a 'T' separator) is unreadable.
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # An outlet id: optional blanks, an optional sign and decimal digits only.
-ACCOUNT_LAYOUT = r"^ *([+-]?[0-9]+) *$"
+ACCOUNT_LAYOUT = r"^ *([+-]?[0-9]+) *\z"
 
 # First number in free text: an optional minus sign, then digits that may
 # carry grouping commas after the first digit, with an optional point and

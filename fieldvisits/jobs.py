@@ -31,7 +31,7 @@ from .functions import (
 )
 from .operators import null_safe_join, unique_by_key
 from .plans import diagnostics, planning, refresh, reports, visits
-from .session import run_folder
+from .session import run_folder, shared_folder
 from .sources import csv as csv_source
 from .sources import snapshots
 from .sources.tables import VisitTables, load_tables, read_table
@@ -645,7 +645,7 @@ def standard_time_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store both standard-time tables as typed snapshots, reload them, and
     list their rows."""
     t = load_tables(spark, folder)
-    root = run_folder(spark, "standard_time_snapshot")
+    root = f"{shared_folder(spark)}/fieldvisits/standard_times"
     snapshots.write_snapshot(t.key_account_times, root, "key_account_times")
     snapshots.write_snapshot(t.sub_channel_times, root, "sub_channel_times")
     ka = snapshots.read_snapshot(spark, root, "key_account_times")

@@ -198,15 +198,12 @@ OVER_PLAN_OUTLETS_SQL = (
     "hours_difference FROM report WHERE hours_difference < 0"
 )
 
-# Each month's report is its own run with the month as the period.
-MONTHLY_PLANNED = PLANNED.replace(
-    "planned_start >= TIMESTAMP '2019-06-01 00:00:00'\n    AND planned_end <= TIMESTAMP '2019-11-01 00:00:00'",
-    "planned_start >= TIMESTAMP '2019-06-01 00:00:00'\n    AND planned_end <= TIMESTAMP '2019-11-01 00:00:00'"
-    "\n    AND planned_end <= CAST(date_trunc('month', planned_start) + INTERVAL 1 MONTH AS TIMESTAMP)",
-)
+# Each month's report is its own run with the month as the period, both bounds included.
 MONTHLY_OUTLET_REPORT_SQL = (
-    f"WITH {MONTHLY_PLANNED}, monthly AS (SELECT *, CAST(date_trunc('month', planned_start) AS DATE) AS month "
-    f"FROM planned), report AS ({_outlet_report_body('monthly', 'month,')}) SELECT * FROM report"
+    f"WITH {PLANNED}, months AS (SELECT CAST(unnest(generate_series(DATE '2019-06-01', DATE '2019-10-01', "
+    "INTERVAL 1 MONTH)) AS DATE) AS month), monthly AS (SELECT planned.*, month FROM planned JOIN months "
+    "ON planned_start >= month AND planned_end <= month + INTERVAL 1 MONTH), "
+    f"report AS ({_outlet_report_body('monthly', 'month,')}) SELECT * FROM report"
 )
 
 OUTLET_TOTALS_SQL = f"""WITH {PLANNED},

@@ -19,16 +19,20 @@ from . import planning, reports, visits
 
 
 def monthly_planned_visits(t: VisitTables, first: dt.date, end: dt.date) -> DataFrame:
-    """Planned visits tagged with the calendar month whose bounds contain the
-    whole planned interval (both bounds inclusive); visits planned across a
-    month boundary, or outside ``[first, end)``, belong to no month."""
+    """Planned visits, once for each calendar month of ``[first, end)`` that holds them.
+
+    A month holds a visit whose planned start is not before its first day and whose
+    planned end is not after the first instant of the next month.  A visit at such an
+    instant belongs to both months; one planned across it to none."""
     start = dt.datetime.combine(first, dt.time())
     stop = dt.datetime.combine(end, dt.time())
     sel = visits.select_visits(t.visits, start, stop)
-    month = F.trunc(F.to_date("planned_start"), "month")
-    sel = sel.withColumn("month", month).where(
-        F.col("planned_end") <= F.add_months(F.col("month"), 1).cast("timestamp_ntz")
-    )
+    ended = F.trunc(F.to_date("planned_end"), "month")
+    at_first_instant = F.col("planned_end") == ended.cast("timestamp_ntz")
+    low = F.greatest(F.when(at_first_instant, F.add_months(ended, -1)).otherwise(ended), F.lit(first))
+    high = F.least(F.trunc(F.to_date("planned_start"), "month"), F.add_months(F.lit(end), -1))
+    months = F.when(low <= high, F.sequence(low, high, F.expr("interval 1 month")))
+    sel = sel.withColumn("month", F.explode(months))
     enriched = visits.enrich_visits(sel, t.outlets)
     resolved = planning.resolve_planned_time(
         enriched, t.key_account_times, t.sub_channel_times, t.key_account_aliases

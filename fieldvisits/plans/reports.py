@@ -22,11 +22,10 @@ from ..functions import (
     SECOND,
     clean_location,
     count_where,
-    exact_sum,
     extract_number,
     minutes_to_micros,
     safe_divide,
-    strict_exact_sum,
+    strict_sum,
     strict_sum_minutes,
     sum_minutes,
 )
@@ -79,7 +78,7 @@ def _outlet_aggregates(max_minutes: float, volume_max_minutes: float) -> list[Co
         .alias("planned_minutes"),
         F.coalesce(sum_minutes("minutes", summed), F.lit(0.0)).alias("actual_minutes"),
         F.count(F.lit(1)).alias("visit_count"),
-        safe_divide(exact_sum(core_volume), F.count(core_volume)).alias("volume"),
+        F.avg(core_volume).alias("volume"),
         count_where(core).alias("core_visits"),
     ]
 
@@ -193,9 +192,9 @@ def hours_rollup(report: DataFrame, by: str = "location") -> DataFrame:
     group makes that group's sum null.
     """
     return report.groupBy(by).agg(
-        strict_exact_sum("planned_hours").alias("planned_hours"),
-        strict_exact_sum("actual_hours").alias("actual_hours"),
-        strict_exact_sum("volume").alias("volume"),
+        strict_sum("planned_hours").alias("planned_hours"),
+        strict_sum("actual_hours").alias("actual_hours"),
+        strict_sum("volume").alias("volume"),
     )
 
 
@@ -277,7 +276,7 @@ def time_share_rollup(time_share: DataFrame, by: str) -> DataFrame:
     total (6000 times hours over minutes); shares are null when the total
     is 0."""
     parts = ("no_order_hours", "second_hours", "sales_hours", "total_minutes")
-    summed = time_share.groupBy(by).agg(*[exact_sum(c).alias(c) for c in parts])
+    summed = time_share.groupBy(by).agg(*[F.sum(c).alias(c) for c in parts])
     total = F.nullif(F.col("total_minutes"), F.lit(0.0))
 
     def share(c: str) -> Column:

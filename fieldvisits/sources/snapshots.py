@@ -7,6 +7,8 @@ nulls as nulls.  Writing a snapshot replaces the earlier one of that name.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -18,16 +20,23 @@ def snapshot_path(root: str, name: str) -> str:
 
 
 def write_snapshot(table: DataFrame, root: str, name: str) -> str:
-    """Write ``table`` as the snapshot ``name`` under ``root``, replacing an
-    earlier one, and return its path."""
+    """Write ``table`` as the newest version of the snapshot ``name`` under ``root``.
+
+    Returns the version's path.  Readers see the newest version only; earlier ones are
+    left for whoever owns the folder to remove."""
+    version = time.time_ns()
     path = snapshot_path(root, name)
-    table.write.mode("overwrite").parquet(path)
-    return path
+    table.write.parquet(f"{path}/{version}")
+    written = table.sparkSession.range(version, version + 1, 1, 1).toDF("version")
+    written.write.mode("append").parquet(f"{path}/versions")
+    return f"{path}/{version}"
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reload the snapshot ``name``, bound to its declared schema when the
+    """Reload the newest snapshot ``name``, bound to its declared schema when the
     name is one of the known tables."""
-    df = spark.read.parquet(snapshot_path(root, name))
+    path = snapshot_path(root, name)
+    version = spark.read.parquet(f"{path}/versions").agg({"version": "max"}).first()[0]
+    df = spark.read.parquet(f"{path}/{version}")
     schema = schemas.SCHEMAS.get(name)
     return conform(df, schema, name) if schema is not None else df
