@@ -31,7 +31,7 @@ from fieldvisits.llm.counts import corpus_counts
 from fieldvisits.llm.tables import key_runs
 from fieldvisits.llm.words import mix, shingle_sets, shingles, slices, words
 
-COUNT_SLOTS = 1 << 21
+COUNT_SLOTS = 1 << 20
 _SIGNED = np.int64
 
 
@@ -118,7 +118,13 @@ def _merge(entries: DataFrame, percent: int) -> DataFrame:
             keys, node, size = keys[fresh], node[fresh], size[fresh]
             place = batch["place"].to_numpy()[fresh]
             equal = keys[1:] == keys[:-1]
-            shared = np.flatnonzero(np.concatenate([[False], equal]) | np.concatenate([equal, [False]]))
+            shared = np.concatenate([[False], equal]) | np.concatenate([equal, [False]])
+            # Most lists hold two nodes: leave out those that this list shows not to link.
+            pair = np.flatnonzero(equal & ~np.concatenate([[False], equal[:-1]]) & ~np.concatenate([equal[1:], [False]]))
+            need = _pair_overlap(size[pair].astype(np.int64) + size[pair + 1], percent)
+            apart = pair[(size[pair] - place[pair] < need) | (size[pair + 1] - place[pair + 1] < need)]
+            shared[apart] = shared[apart + 1] = False
+            shared = np.flatnonzero(shared)
             out = np.empty(len(shared), _SIGNED)
             for i, at in enumerate(shared.tolist()):
                 if keys[at] != key or hub_size * 100 < size[at] * percent or last < 0:
@@ -165,14 +171,19 @@ def _open_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFr
 
 
 def _members(texts: DataFrame, size: int) -> DataFrame:
-    """(node, members): the whole shingle sets of ``texts`` (node, text)."""
+    """(node, members): the whole shingle sets of ``texts`` (node, text).
+
+    Members are the upper halves of the shingle hashes, in order.  Two texts of a thousand
+    words share one of these by accident in about one of 4,000 comparisons, which matters
+    only when they are a single shingle short of linking.
+    """
 
     def members(batches):
         for batch in batches:
             for part in slices(batch):
                 sets, nodes = _sets(part, size)
                 own = pa.array([x == y for x, y in zip(nodes, part["node"].to_pylist())], pa.bool_())
-                rows = pa.RecordBatch.from_pydict({"node": part["node"], "members": pa.array([x.tobytes() for x in sets], pa.binary())})
+                rows = pa.RecordBatch.from_pydict({"node": part["node"], "members": pa.array([(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary())})
                 yield rows.filter(own)  # a repeated doc_id also brings the texts of its other rows
 
     return texts.mapInArrow(members, "node long, members binary")
@@ -185,7 +196,7 @@ def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i, (x, y) in enumerate(zip(batch["x"], batch["y"])):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 x, y = (x, y) if len(x) <= len(y) else (y, x)
                 shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep[i] = shared * 100 >= percent * (len(x) + len(y) - shared)
