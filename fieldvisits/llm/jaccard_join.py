@@ -32,6 +32,8 @@ from fieldvisits.llm.tables import key_runs
 from fieldvisits.llm.words import mix, shingle_sets, shingles, slices, words
 
 COUNT_SLOTS = 1 << 20
+#: Compared pairs that a task remembers, since two nodes often meet in several lists.
+REMEMBERED_PAIRS = 1_000_000
 _SIGNED = np.int64
 
 
@@ -139,35 +141,76 @@ def _merge(entries: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(hubs, "shingle long, node long, size int, place int, hub long")
 
 
-def _open_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that meet in a list, may still link and are not yet connected."""
+def _open_pairs(batch: pa.RecordBatch, part: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each entry of the lists in ``batch``, the later ones that it may still link with.
 
-    def pairs(batches):
+    They are in another component as ``part`` has it at that moment, have a fitting size
+    and were not this entry's hub or member.
+    """
+    keys, node, hub = (batch[c].to_numpy() for c in ("shingle", "node", "hub"))
+    size, place = (batch[c].to_numpy().astype(np.int64) for c in ("size", "place"))
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        if (part[low:high] == part[low]).all():
+            continue
+        for at in range(low, high - 1):
+            far = at + 1 + int(np.searchsorted(size[at + 1 : high], size[at] * 100 // percent, "right"))
+            other = slice(at + 1, far)
+            need = _pair_overlap(size[other] + size[at], percent)
+            # the first shared shingle leaves room for the others after it
+            fits = (part[other] != part[at]) & (hub[other] != node[at])
+            fits &= (size[at] - place[at] >= need) & (size[other] - place[other] >= need)
+            if fits.any():
+                yield at, at + 1 + np.flatnonzero(fits)
+
+
+def _open_links(lists: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) inside the lists between nodes that are not yet connected.
+
+    The sets of the few entries concerned are brought to their lists and compared there,
+    so no pair that fails is ever a row.
+    """
+
+    def keep(batches):
         for batch in key_runs(batches, "shingle"):
-            keys = batch["shingle"].to_numpy()
-            node, size, place, hub, part = (batch[c].to_numpy() for c in ("node", "size", "place", "hub", "component"))
-            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-            left, right = [], []
-            for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                if (part[low:high] == part[low]).all():
-                    continue
-                for at in range(low, high - 1):
-                    far = at + 1 + int(np.searchsorted(size[at + 1 : high], size[at] * 100 // percent, "right"))
-                    other = slice(at + 1, far)
-                    need = _pair_overlap(size[other].astype(np.int64) + size[at], percent)
-                    # the first shared shingle leaves room for the others after it
-                    fits = (part[other] != part[at]) & (hub[other] != node[at])
-                    fits &= (size[at] - place[at] >= need) & (size[other] - place[other] >= need)
-                    hit = node[other][fits]
-                    left.append(np.full(len(hit), node[at]))
-                    right.append(hit)
-            if left and len(a := np.concatenate(left)):
-                b = np.concatenate(right)
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            wanted = np.zeros(batch.num_rows, bool)
+            for at, others in _open_pairs(batch, batch["component"].to_numpy(), percent):
+                wanted[at] = wanted[others] = True
+            yield batch.filter(pa.array(wanted))
 
+    def compare(batches):
+        seen: set[tuple[int, int]] = set()
+        for batch in key_runs(batches, "shingle"):
+            nodes, part = batch["node"].to_pylist(), batch["component"].to_numpy().copy()
+            members = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["members"]]
+            links = []
+            for at, others in _open_pairs(batch, part, percent):
+                for other in others.tolist():
+                    pair = (min(nodes[at], nodes[other]), max(nodes[at], nodes[other]))
+                    if part[at] == part[other] or pair in seen:
+                        continue
+                    if len(seen) >= REMEMBERED_PAIRS:
+                        seen.clear()
+                    seen.add(pair)
+                    if _alike(members[at], members[other], percent):
+                        links.append(pair)
+                        part[part == part[other]] = part[at]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+
+    order = ("shingle", "size", "node")
     known = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = known.repartition("shingle").sortWithinPartitions("shingle", "size", "node")
-    return mixed.mapInArrow(pairs, "a long, b long").distinct()
+    known = known.select("shingle", "node", "size", "place", "hub", "component")
+    entries = known.repartition("shingle").sortWithinPartitions(*order).mapInArrow(keep, known.schema)
+    entries = checkpointed(entries).join(sets, "node")
+    return checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
+
+
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two ordered sets are similar enough, by binary search of the smaller in the larger."""
+    x, y = (x, y) if len(x) <= len(y) else (y, x)
+    shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return shared * 100 >= percent * (len(x) + len(y) - shared)
 
 
 def _members(texts: DataFrame, size: int) -> DataFrame:
@@ -194,13 +237,9 @@ def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def overlap(batches):
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for i, (x, y) in enumerate(zip(batch["x"], batch["y"])):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep[i] = shared * 100 >= percent * (len(x) + len(y) - shared)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
+            sides = ([np.frombuffer(x.as_buffer(), np.uint32) for x in batch[side]] for side in ("x", "y"))
+            keep = [_alike(x, y, percent) for x, y in zip(*sides)]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return checkpointed(sides.select("a", "b", "x", "y").mapInArrow(overlap, "a long, b long"))
@@ -242,8 +281,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     sets = checkpointed(_members(texts, shingle_words))
 
     links = _probe(tried, sets, percent)
-    open_pairs = _open_pairs(lists, connected_components(links), percent).join(tried, ["a", "b"], "left_anti")
-    links = links.union(_probe(open_pairs, sets, percent))
+    links = links.union(_open_links(lists, connected_components(links), sets, percent))
     members = connected_components(links)
     smallest = first.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     group = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
