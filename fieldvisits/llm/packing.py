@@ -29,7 +29,7 @@ STEP_TOKENS = 64 * 2048
 BLOCK_TOKENS = 16 * STEP_TOKENS
 #: Texts that are encoded together, and distinct words whose ids a task remembers.
 ENCODED_ROWS = 256
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 _WIDTH = 4  # bytes of an id
 
 
