@@ -29,6 +29,7 @@ from .functions import (
     sum_minutes,
     visit_class,
 )
+from .functions.parsing import MICROS_PER_MINUTE
 from .operators import null_safe_join, unique_by_key
 from .plans import diagnostics, planning, refresh, reports, visits
 from .session import run_folder, shared_folder
@@ -54,23 +55,42 @@ def _resolved(t: VisitTables) -> DataFrame:
 
 
 def _planned(t: VisitTables) -> DataFrame:
-    return planning.apply_overrides(_resolved(t), t.planned_overrides)
+    return planning.with_planned_time(_selected(t), t)
+
+
+def _outlets_visited(t: VisitTables) -> DataFrame:
+    """Sums of the selected visits per outlet with the master's attributes."""
+    return visits.enrich_visits(reports.parts_per_outlet(_selected(t)), t.outlets)
+
+
+def _outlets_planned(t: VisitTables) -> DataFrame:
+    """Sums of the selected visits per outlet with its planned minutes."""
+    return planning.with_planned_time(reports.parts_per_outlet(_selected(t)), t)
+
+
+def _visits_per_outlet(t: VisitTables) -> DataFrame:
+    """Number of selected visits per outlet, whatever their duration."""
+    return _selected(t).groupBy("customer").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def _classified(t: VisitTables) -> DataFrame:
     return visits.classify_visits(_selected(t))
 
 
+def _distinct(t: VisitTables) -> DataFrame:
+    return visits.distinct_visits(_classified(t))
+
+
 def _distinct_classified(t: VisitTables) -> DataFrame:
     return visits.distinct_classified_visits(_classified(t), t.outlets)
 
 
 def _outlet_report(t: VisitTables) -> DataFrame:
-    return reports.outlet_report(_planned(t))
+    return reports.outlet_report(_outlets_planned(t))
 
 
 def _time_share(t: VisitTables) -> DataFrame:
-    return reports.visit_time_share(_distinct_classified(t))
+    return reports.outlet_time_share(_distinct(t), t.outlets)
 
 
 # ------------------------------------------------------------ column steps
@@ -127,9 +147,12 @@ def visit_class_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct code endings (m and x folded) and distinct classes of the
     kept visits, to spot unknown endings."""
     sel = _selected(load_tables(spark, folder)).where(~is_excluded_code("visit_code"))
-    endings = sel.select(F.lit("ending").alias("stage"), folded_ending("visit_code").alias("code"))
-    classes = sel.select(F.lit("class").alias("stage"), visit_class("visit_code").alias("code"))
-    return endings.distinct().unionByName(classes.distinct())
+    ending, cls = folded_ending("visit_code"), visit_class("visit_code")
+    stages = F.array(
+        F.struct(F.lit("ending").alias("stage"), ending.alias("code")),
+        F.struct(F.lit("class").alias("stage"), cls.alias("code")),
+    )
+    return sel.select(F.inline(stages)).distinct()
 
 
 # ------------------------------------------------------------ visit steps
@@ -215,18 +238,14 @@ def second_visit_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlet_visit_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct attribute combinations seen per outlet in classed visits."""
-    return visits.outlet_visit_attributes(_distinct_classified(load_tables(spark, folder)))
+    t = load_tables(spark, folder)
+    return visits.outlet_attributes(_distinct(t), t.outlets)
 
 
 def outlet_planned_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct planned visit lengths of each outlet's visits of at most
     600 minutes."""
-    p = _planned(load_tables(spark, folder))
-    return (
-        p.where(F.col("minutes") <= schemas.MAX_VISIT_MINUTES)
-        .select("customer", "planned_minutes")
-        .distinct()
-    )
+    return _outlets_planned(load_tables(spark, folder)).select("customer", "planned_minutes").distinct()
 
 
 # ------------------------------------------------------------ reports
@@ -234,7 +253,7 @@ def outlet_planned_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlet_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet planned and actual minutes, visit count and mean volume."""
-    return reports.outlet_totals(_planned(load_tables(spark, folder)))
+    return reports.outlet_totals(_outlets_planned(load_tables(spark, folder)))
 
 
 def outlet_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,6 +271,39 @@ def key_account_hours_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hours_rollup(_outlet_report(load_tables(spark, folder)), "key_account")
 
 
+def channel_hours_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned hours, actual hours and volume per channel of the master.  A report row
+    whose outlet stands under several channels counts once under each."""
+    report = reports.outlet_report(_outlets_planned(load_tables(spark, folder)), more_attributes=["channel"])
+    return reports.hours_rollup(report, "channel")
+
+
+FIRST_ISSUE = dt.datetime(2019, 11, 2)
+
+
+def outlet_report_restatement(
+    spark: SparkSession, folder: str, first_issue: dt.datetime = FIRST_ISSUE
+) -> DataFrame:
+    """Outlets whose visit count grew after the report's first issue, because visits
+    landed later, with their count and minutes then and now."""
+    t = load_tables(spark, folder)
+    on_time = F.col("loaded_at") <= F.lit(first_issue).cast(t.visits.schema["loaded_at"].dataType)
+    selected = _selected(t).withColumn("late", ~F.coalesce(on_time, F.lit(False)))
+    outlets = reports.parts_per_outlet(selected, ("customer", "late"))
+    return reports.outlet_restatement(planning.with_planned_time(outlets, t))
+
+
+def outlet_time_on_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet and day, minutes with a visit in progress beside the summed visit
+    minutes; the difference is overlap and repeats."""
+    return visits.time_on_site(_selected(load_tables(spark, folder)))
+
+
+def no_order_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """For each first visit without an order, the outlet's next second visit."""
+    return visits.next_second_visits(_classified(load_tables(spark, folder)))
+
+
 def over_plan_outlets(spark: SparkSession, folder: str) -> DataFrame:
     """Outlets whose actual hours exceed their planned hours."""
     return (
@@ -316,7 +368,8 @@ def second_visit_day_comparison(spark: SparkSession, folder: str) -> DataFrame:
     The result is written as a CSV report with a header under the shared
     folder and returned as read back from that report, in report order.
     """
-    result = reports.second_visit_day_comparison(_distinct_classified(load_tables(spark, folder)))
+    t = load_tables(spark, folder)
+    result = reports.outlet_second_visit_comparison(_distinct(t), t.outlets)
     path = run_folder(spark, "second_visit_day_comparison")
     csv_source.write_csv_report(result, path)
     back = csv_source.read_csv_report(spark, path, result.schema)
@@ -339,7 +392,8 @@ def outlet_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 def outlet_second_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet: days that needed a second visit, days without a first
     visit, and total and mean second-visit minutes."""
-    days = reports.second_visit_day_totals(_distinct_classified(load_tables(spark, folder)))
+    t = load_tables(spark, folder)
+    days = reports.outlet_second_visit_days(_distinct(t), t.outlets)
     second = F.col("second_minutes")
     return days.groupBy("customer").agg(
         F.count(F.lit(1)).alias("second_visit_days"),
@@ -350,27 +404,38 @@ def outlet_second_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlet_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Per outlet and day: distinct classed visits by class and their minutes."""
-    d = _distinct_classified(load_tables(spark, folder))
+    """Per outlet and day: distinct classed visits by class and their minutes.
+
+    A visit counts once per distinct attribute set of its outlet in the master.
+    """
+    t = load_tables(spark, folder)
     cls = F.col("class")
-    return d.groupBy("customer", "visit_date").agg(
-        F.count(F.lit(1)).alias("visits"),
-        count_where(cls == SALES).alias("sales_visits"),
-        count_where(cls == NO_ORDER).alias("no_order_visits"),
-        count_where(cls == SECOND).alias("second_visits"),
-        sum_minutes("minutes").alias("minutes"),
+    counts = {"visits": F.lit(True), "sales_visits": cls == SALES, "no_order_visits": cls == NO_ORDER}
+    counts["second_visits"] = cls == SECOND
+    daily = _distinct(t).groupBy("customer", "visit_date").agg(
+        *[count_where(cond).alias(c) for c, cond in counts.items()], sum_minutes("minutes").alias("minutes")
     )
+    return visits.times_attribute_sets(daily, t.outlets, [*counts, "minutes"])
 
 
 def daily_class_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per visit day and class: distinct visits, outlets and minutes."""
-    d = _distinct_classified(load_tables(spark, folder))
-    return d.groupBy("visit_date", "class").agg(
+    """Per visit day and class: distinct visits, outlets and minutes.
+
+    A visit counts once per distinct attribute set of its outlet in the master.
+    """
+    t = load_tables(spark, folder)
+    per_outlet = _distinct(t).groupBy("customer", "visit_date", "class").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("customer").alias("outlets"),
         sum_minutes("minutes").alias("minutes"),
         count_where(F.col("minutes").isNull()).alias("null_minutes"),
     )
+    counted = visits.times_attribute_sets(per_outlet, t.outlets, ["visits", "minutes", "null_minutes"])
+    return counted.groupBy("visit_date", "class").agg(
+        F.sum("visits").alias("visits"),
+        F.count("customer").alias("outlets"),
+        sum_minutes("minutes").alias("minutes"),
+        F.sum("null_minutes").alias("null_minutes"),
+    )
 
 
 def visit_type_class_crosstab(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,23 +450,24 @@ def visit_type_class_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 def planned_time_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per source of their planned minutes: override, chain standard,
     sub-channel standard or default."""
-    p = _planned(load_tables(spark, folder))
+    t = load_tables(spark, folder)
+    p = planning.with_planned_time(_visits_per_outlet(t), t)
     checks = {s: F.col("planned_source") == s for s in planning.PLANNED_SOURCES}
-    return diagnostics.counts_as_rows(p, checks, "source", "visits")
+    return diagnostics.counts_as_rows(p, checks, "source", "visits", weight="visits")
 
 
 def planned_vs_actual_by_sub_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Planned against actual minutes per sub-channel over visits longer than
     zero and at most 600 minutes."""
-    p = _planned(load_tables(spark, folder))
-    d = F.col("minutes")
+    planned = F.col("planned_minutes").cast("long") * F.col("summed_visits")
     return (
-        p.where((d > 0) & (d <= schemas.MAX_VISIT_MINUTES))
+        _outlets_planned(load_tables(spark, folder))
+        .where("summed_visits > 0")
         .groupBy("sub_channel")
         .agg(
-            F.count(F.lit(1)).alias("visits"),
-            F.sum(F.col("planned_minutes").cast("long")).alias("planned_minutes"),
-            sum_minutes("minutes").alias("actual_minutes"),
+            F.sum("summed_visits").alias("visits"),
+            F.sum(planned).alias("planned_minutes"),
+            (F.sum("summed_us") / F.lit(float(MICROS_PER_MINUTE))).alias("actual_minutes"),
         )
         .withColumn(
             "actual_to_planned",
@@ -410,19 +476,13 @@ def planned_vs_actual_by_sub_channel(spark: SparkSession, folder: str) -> DataFr
     )
 
 
-def _core_enriched(t: VisitTables) -> DataFrame:
-    d = F.col("minutes")
-    return _enriched(t).where(
-        F.col("customer").isNotNull() & (d > 0) & (d <= schemas.MAX_VISIT_MINUTES)
-    )
-
-
 def standard_time_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Mean actual visit minutes per sub-channel beside its current standard."""
     t = load_tables(spark, folder)
-    per_channel = _core_enriched(t).groupBy("sub_channel").agg(
-        F.count(F.lit(1)).alias("visits"),
-        (sum_minutes("minutes") / F.count(F.lit(1))).alias("mean_minutes"),
+    per_outlet = _outlets_visited(t).where(F.col("customer").isNotNull() & (F.col("summed_visits") > 0))
+    minutes = F.sum("summed_us") / F.lit(float(MICROS_PER_MINUTE))
+    per_channel = per_outlet.groupBy("sub_channel").agg(
+        F.sum("summed_visits").alias("visits"), (minutes / F.sum("summed_visits")).alias("mean_minutes")
     )
     standard = unique_by_key(t.sub_channel_times, "sub_channel", "sub_channel_times").select(
         "sub_channel", F.col("minutes").alias("standard_minutes")
@@ -430,6 +490,13 @@ def standard_time_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return null_safe_join(per_channel, standard, "sub_channel", "left")
 
 
+def _core_enriched(t: VisitTables) -> DataFrame:
+    d = F.col("minutes")
+    return _enriched(t).where(
+        F.col("customer").isNotNull() & (d > 0) & (d <= schemas.MAX_VISIT_MINUTES)
+    )
+
+
 def duration_percentiles_by_sub_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of visit minutes per
     sub-channel, from a mergeable quantile sketch (rank error about 1/10000
@@ -508,7 +575,8 @@ def lookup_fanout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether chain-matched and fallback visits add up to all enriched
     visits."""
     t = load_tables(spark, folder)
-    return diagnostics.lookup_fanout_check(_enriched(t), t.key_account_times, t.key_account_aliases)
+    enriched = visits.enrich_visits(_visits_per_outlet(t), t.outlets)
+    return diagnostics.lookup_fanout_check(enriched, t.key_account_times, t.key_account_aliases, weight="visits")
 
 
 def rule_table_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -524,19 +592,16 @@ def rule_table_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def trimmed_mean_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Number and mean minutes of enriched visits of at most 600 minutes."""
-    e = _enriched(load_tables(spark, folder)).where(
-        F.col("minutes") <= schemas.MAX_VISIT_MINUTES
-    )
-    n = F.count(F.lit(1))
-    return e.agg(n.alias("visits"), (sum_minutes("minutes") / F.nullif(n, F.lit(0))).alias("mean_minutes"))
+    visited = _outlets_visited(load_tables(spark, folder))
+    minutes = F.sum("visit_us") / F.lit(float(MICROS_PER_MINUTE))
+    n = F.coalesce(F.sum("visits"), F.lit(0))
+    return visited.agg(n.alias("visits"), F.try_divide(minutes, n).alias("mean_minutes"))
 
 
 def outlet_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched visits of at most 600 minutes per outlet."""
-    e = _enriched(load_tables(spark, folder)).where(
-        F.col("minutes") <= schemas.MAX_VISIT_MINUTES
-    )
-    return e.groupBy("customer").agg(F.count(F.lit(1)).alias("visit_count"))
+    visited = _outlets_visited(load_tables(spark, folder))
+    return visited.groupBy("customer").agg(F.sum("visits").alias("visit_count"))
 
 
 DURATION_BANDS = ("null", "not_positive", "core", "long", "over_600")

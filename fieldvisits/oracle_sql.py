@@ -577,8 +577,72 @@ OUTLET_MASTER_CSV_LOAD_SQL = (
     "SELECT customer, name, volume, location, key_account, channel, sub_channel FROM outlets"
 )
 
+CHANNEL_HOURS_ROLLUP_SQL = f"""WITH {PLANNED}, report AS ({_outlet_report_body('planned')}),
+channels AS (
+  SELECT DISTINCT customer, name, key_account, location AS full_location, channel FROM planned
+),
+totals AS (SELECT DISTINCT customer, planned_hours, actual_hours, volume, planned_visit_minutes FROM report)
+SELECT channel, {strict_decimal_sum('planned_hours')} AS planned_hours,
+       {strict_decimal_sum('actual_hours')} AS actual_hours, {strict_decimal_sum('volume')} AS volume
+FROM totals JOIN channels USING (customer) GROUP BY channel"""
+
+NO_ORDER_FOLLOW_UP_SQL = f"""WITH {SELECTED},
+classed AS (
+  SELECT DISTINCT customer, execution_start, {VISIT_CLASS.format(c='visit_code')} AS class FROM selected
+  WHERE NOT {EXCLUDED.format(c='visit_code')} AND customer IS NOT NULL AND execution_start IS NOT NULL
+)
+SELECT m.customer, m.execution_start, min(x.execution_start) AS second_start,
+       CAST(date_diff('microsecond', m.execution_start, min(x.execution_start)) AS DOUBLE) / 60000000 AS wait_minutes,
+       coalesce(CAST(min(x.execution_start) AS DATE) = CAST(m.execution_start AS DATE), false) AS same_day
+FROM classed m LEFT JOIN classed x
+  ON x.class = 'X' AND x.customer = m.customer AND x.execution_start > m.execution_start
+WHERE m.class = 'M' GROUP BY m.customer, m.execution_start"""
+
+_RESTATED_TOTALS = f"""SELECT customer, count(*) AS visit_count,
+       CAST(coalesce(sum(planned_minutes) FILTER (minutes > 0), 0) AS BIGINT) AS planned_minutes,
+       coalesce(CAST(sum({micros('minutes')}) FILTER (minutes > 0) AS DOUBLE) / 60000000, 0) AS actual_minutes"""
+OUTLET_REPORT_RESTATEMENT_SQL = f"""WITH {PLANNED},
+state_now AS ({_RESTATED_TOTALS} FROM planned WHERE minutes <= 600 GROUP BY customer),
+state_first AS ({_RESTATED_TOTALS} FROM planned
+  WHERE minutes <= 600 AND loaded_at <= TIMESTAMP '2019-11-02 00:00:00' GROUP BY customer)
+SELECT n.customer, coalesce(f.visit_count, 0) AS first_visit_count, n.visit_count,
+       coalesce(f.planned_minutes, 0) AS first_planned_minutes, n.planned_minutes,
+       coalesce(f.actual_minutes, 0) AS first_actual_minutes, n.actual_minutes
+FROM state_now n LEFT JOIN state_first f USING (customer)
+WHERE n.visit_count > coalesce(f.visit_count, 0)"""
+
+# Minutes in progress: each stretch between two neighbouring visit bounds of a day that some visit covers.
+OUTLET_TIME_ON_SITE_SQL = f"""WITH {SELECTED},
+days AS (
+  SELECT customer, execution_start, execution_end,
+         unnest(generate_series(CAST(execution_start AS DATE), CAST(execution_end AS DATE), INTERVAL 1 DAY)) AS day
+  FROM selected WHERE customer IS NOT NULL AND minutes > 0 AND minutes <= 600
+),
+parts AS (
+  SELECT customer, day, greatest(execution_start, day) AS s, least(execution_end, day + INTERVAL 1 DAY) AS e
+  FROM days WHERE greatest(execution_start, day) < least(execution_end, day + INTERVAL 1 DAY)
+),
+bounds AS (SELECT customer, day, s AS t FROM parts UNION SELECT customer, day, e FROM parts),
+stretches AS (
+  SELECT customer, day, t, lead(t) OVER (PARTITION BY customer, day ORDER BY t) AS until FROM bounds
+),
+on_site AS (
+  SELECT customer, day, sum(date_diff('microsecond', t, until)) AS us FROM stretches b
+  WHERE until IS NOT NULL AND EXISTS (
+    SELECT 1 FROM parts p WHERE p.customer = b.customer AND p.day = b.day AND p.s <= b.t AND p.e >= b.until)
+  GROUP BY customer, day
+)
+SELECT p.customer, CAST(p.day AS DATE) AS day, count(*) AS visits,
+       CAST(sum(date_diff('microsecond', p.s, p.e)) AS DOUBLE) / 60000000 AS visit_minutes,
+       CAST(any_value(o.us) AS DOUBLE) / 60000000 AS on_site_minutes
+FROM parts p JOIN on_site o ON o.customer = p.customer AND o.day = p.day GROUP BY p.customer, p.day"""
+
 # Every query stated here, by job name.
 BY_JOB = {
+    "channel_hours_rollup": CHANNEL_HOURS_ROLLUP_SQL,
+    "no_order_follow_up": NO_ORDER_FOLLOW_UP_SQL,
+    "outlet_report_restatement": OUTLET_REPORT_RESTATEMENT_SQL,
+    "outlet_time_on_site": OUTLET_TIME_ON_SITE_SQL,
     "outlet_report": OUTLET_REPORT_SQL,
     "outlet_report_csv": OUTLET_REPORT_CSV_SQL,
     "visit_timing": VISIT_TIMING_SQL,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import null_safe_join, unique_by_key
+from ..sources.tables import VisitTables
+from .visits import enrich_visits
 
 # Where a visit's planned minutes came from, in order of precedence.
 SOURCE_OVERRIDE = "override"
@@ -102,3 +104,12 @@ def apply_overrides(resolved: DataFrame, overrides: DataFrame) -> DataFrame:
             ),
         }
     ).drop("__override_minutes")
+
+
+def with_planned_time(rows: DataFrame, t: VisitTables) -> DataFrame:
+    """Master attributes and planned minutes for ``rows`` with an outlet id: visits, or
+    one row per outlet when only sums per outlet are wanted."""
+    resolved = resolve_planned_time(
+        enrich_visits(rows, t.outlets), t.key_account_times, t.sub_channel_times, t.key_account_aliases
+    )
+    return apply_overrides(resolved, t.planned_overrides)

@@ -18,32 +18,29 @@ from ..sources.tables import VisitTables
 from . import planning, reports, visits
 
 
-def monthly_planned_visits(t: VisitTables, first: dt.date, end: dt.date) -> DataFrame:
-    """Planned visits, once for each calendar month of ``[first, end)`` that holds them.
+def monthly_visits(log: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """Selected visits, once for each calendar month of ``[first, end)`` that holds them.
 
     A month holds a visit whose planned start is not before its first day and whose
     planned end is not after the first instant of the next month.  A visit at such an
     instant belongs to both months; one planned across it to none."""
     start = dt.datetime.combine(first, dt.time())
     stop = dt.datetime.combine(end, dt.time())
-    sel = visits.select_visits(t.visits, start, stop)
+    sel = visits.select_visits(log, start, stop)
     ended = F.trunc(F.to_date("planned_end"), "month")
     at_first_instant = F.col("planned_end") == ended.cast("timestamp_ntz")
     low = F.greatest(F.when(at_first_instant, F.add_months(ended, -1)).otherwise(ended), F.lit(first))
     high = F.least(F.trunc(F.to_date("planned_start"), "month"), F.add_months(F.lit(end), -1))
     months = F.when(low <= high, F.sequence(low, high, F.expr("interval 1 month")))
-    sel = sel.withColumn("month", F.explode(months))
-    enriched = visits.enrich_visits(sel, t.outlets)
-    resolved = planning.resolve_planned_time(
-        enriched, t.key_account_times, t.sub_channel_times, t.key_account_aliases
-    )
-    return planning.apply_overrides(resolved, t.planned_overrides)
+    return sel.withColumn("month", F.explode(months))
 
 
 def monthly_outlet_reports(t: VisitTables, first: dt.date, end: dt.date) -> DataFrame:
     """The outlet report of every month in ``[first, end)``, all months in one
     aggregation keyed by (month, outlet)."""
-    return reports.outlet_report(monthly_planned_visits(t, first, end), keys=("month", "customer"))
+    keys = ("month", "customer")
+    outlets = reports.parts_per_outlet(monthly_visits(t.visits, first, end), keys)
+    return reports.outlet_report(planning.with_planned_time(outlets, t), keys=keys)
 
 
 def write_monthly_reports(monthly: DataFrame, store: str) -> None:

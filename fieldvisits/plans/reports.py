@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -31,7 +31,7 @@ from ..functions import (
 )
 from ..functions.parsing import MICROS_PER_MINUTE
 from ..operators import null_safe_join
-from .visits import VISIT_ATTRIBUTES
+from .visits import VISIT_ATTRIBUTES, outlet_attributes, times_attribute_sets, with_attribute_sets
 
 OUTLET_TOTALS_COLUMNS = [
     "customer",
@@ -62,76 +62,91 @@ COMPARISON_COLUMNS = [
 ]
 
 
-def _duration_bands(max_minutes: float, volume_max_minutes: float) -> tuple[Column, Column]:
-    d = F.col("minutes")
-    summed = (d > 0) & (d <= max_minutes)
-    core = (d > 0) & (d < volume_max_minutes)
-    return summed, core
+#: What visits add to their outlet's totals: visits up to the longest that counts and
+#: their microseconds, the same for those longer than zero, and those that weigh the volume.
+VISIT_PARTS = ["visits", "visit_us", "summed_visits", "summed_us", "core_visits"]
 
 
-def _outlet_aggregates(max_minutes: float, volume_max_minutes: float) -> list[Column]:
-    summed, core = _duration_bands(max_minutes, volume_max_minutes)
-    core_volume = F.when(core, extract_number("volume"))
+def visit_parts(
+    visits: DataFrame,
+    max_minutes: float = schemas.MAX_VISIT_MINUTES,
+    volume_max_minutes: float = schemas.VOLUME_MAX_MINUTES,
+) -> DataFrame:
+    """Visits of at most ``max_minutes`` with what each adds to its outlet's totals
+    (``VISIT_PARTS``)."""
+    d, us = F.col("minutes"), minutes_to_micros("minutes")
+    return visits.where(d <= max_minutes).withColumns(
+        {
+            "visits": F.lit(1).cast("long"),
+            "visit_us": us,
+            "summed_visits": (d > 0).cast("long"),
+            "summed_us": F.when(d > 0, us).otherwise(0),
+            "core_visits": ((d > 0) & (d < volume_max_minutes)).cast("long"),
+        }
+    )
+
+
+def parts_per_outlet(selected: DataFrame, keys: Sequence[str] = ("customer",)) -> DataFrame:
+    """``VISIT_PARTS`` summed per outlet, before anything is joined.
+
+    Planned minutes, names and volumes depend on the outlet alone, so the reports look
+    them up for these few rows and not for every visit.
+    """
+    sums = [F.sum(c).alias(c) for c in VISIT_PARTS[1:]]
+    return visit_parts(selected).groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"), *sums)
+
+
+def _outlet_aggregates() -> list[Column]:
+    volume, core = extract_number("volume"), F.col("core_visits")
+    planned = F.col("planned_minutes").cast("long") * F.col("summed_visits")
     return [
-        F.coalesce(F.sum(F.when(summed, F.col("planned_minutes").cast("long"))), F.lit(0))
-        .cast("long")
-        .alias("planned_minutes"),
-        F.coalesce(sum_minutes("minutes", summed), F.lit(0.0)).alias("actual_minutes"),
-        F.count(F.lit(1)).alias("visit_count"),
-        F.avg(core_volume).alias("volume"),
-        count_where(core).alias("core_visits"),
+        F.coalesce(F.sum(planned), F.lit(0)).alias("planned_minutes"),
+        (F.sum("summed_us").cast("double") / F.lit(float(MICROS_PER_MINUTE))).alias("actual_minutes"),
+        F.sum("visits").alias("visit_count"),
+        F.try_divide(
+            F.sum(F.when(core > 0, volume * core)), F.sum(F.when(volume.isNotNull() & (core > 0), core))
+        ).alias("volume"),
+        F.sum(core).alias("core_visits"),
     ]
 
 
-def outlet_totals(
-    planned_visits: DataFrame,
-    max_minutes: float = schemas.MAX_VISIT_MINUTES,
-    volume_max_minutes: float = schemas.VOLUME_MAX_MINUTES,
-    keys: Sequence[str] = ("customer",),
-) -> DataFrame:
+def outlet_totals(planned: DataFrame, keys: Sequence[str] = ("customer",)) -> DataFrame:
     """Per outlet: planned and actual minutes, visit count and mean volume.
 
-    Only visits of at most ``max_minutes`` count.  Planned and actual minutes
-    add up visits longer than zero; the visit count includes zero and
-    negative durations; volume is the mean parsed master volume over visits
-    longer than zero and shorter than ``volume_max_minutes``, whose number is
-    ``core_visits``.
+    ``planned`` holds rows with ``VISIT_PARTS``, planned minutes and volume: one per visit
+    or, from :func:`parts_per_outlet`, one per outlet and master row.  Planned and actual
+    minutes add up visits longer than zero; the visit count includes zero and negative
+    durations; volume is the mean parsed master volume over the ``core_visits``.
     """
     return (
-        planned_visits.where(F.col("minutes") <= max_minutes)
-        .groupBy(*keys)
-        .agg(*_outlet_aggregates(max_minutes, volume_max_minutes))
+        planned.groupBy(*keys)
+        .agg(*_outlet_aggregates())
         .select(*[k for k in keys if k != "customer"], *OUTLET_TOTALS_COLUMNS)
     )
 
 
 def outlet_report_totals(
-    planned_visits: DataFrame,
-    max_minutes: float = schemas.MAX_VISIT_MINUTES,
-    volume_max_minutes: float = schemas.VOLUME_MAX_MINUTES,
-    keys: Sequence[str] = ("customer",),
+    planned: DataFrame, keys: Sequence[str] = ("customer",), more_attributes: Sequence[str] = ()
 ) -> DataFrame:
     """The single aggregation behind :func:`outlet_report`: per outlet the
     totals of :func:`outlet_totals`, the set of (name, chain, location) of its
-    visits and the set of planned visit lengths.
+    master rows and the set of planned visit lengths.
 
     Both sets are bounded by the master and rule tables, not by the number of
     visits, so the aggregation also serves as streaming state per outlet.
     """
-    attrs = F.struct("name", "key_account", "location")
-    return (
-        planned_visits.where(F.col("minutes") <= max_minutes)
-        .groupBy(*keys)
-        .agg(
-            *_outlet_aggregates(max_minutes, volume_max_minutes),
-            F.collect_set(attrs).alias("__attrs"),
-            F.collect_set("planned_minutes").alias("__plans"),
-        )
+    return planned.groupBy(*keys).agg(
+        *_outlet_aggregates(),
+        F.collect_set(F.struct("name", "key_account", "location", *more_attributes)).alias("__attrs"),
+        F.collect_set("planned_minutes").alias("__plans"),
     )
 
 
 def outlet_report_rows(
-    totals: DataFrame, location_tag: str = "  FL", keys: Sequence[str] = ("customer",)
+    totals: DataFrame,
+    location_tag: str = "  FL",
+    keys: Sequence[str] = ("customer",),
+    more_attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Report rows from :func:`outlet_report_totals`: outlets with a core
     visit, one row per attribute set and planned length, with hours and
@@ -145,6 +160,7 @@ def outlet_report_rows(
                 "name": F.col("__attr.name"),
                 "key_account": F.col("__attr.key_account"),
                 "location": clean_location(F.col("__attr.location"), location_tag),
+                **{c: F.col(f"__attr.{c}") for c in more_attributes},
                 "planned_hours": F.col("planned_minutes") / F.lit(60.0),
                 "actual_hours": F.col("actual_minutes") / F.lit(60.0),
             }
@@ -157,31 +173,47 @@ def outlet_report_rows(
             "planned_volume_per_hour": safe_divide("volume", "planned_hours"),
             "actual_volume_per_hour": safe_divide("volume", "actual_hours"),
         }
-    ).select(*[k for k in keys if k != "customer"], *OUTLET_REPORT_COLUMNS)
+    ).select(*[k for k in keys if k != "customer"], *OUTLET_REPORT_COLUMNS, *more_attributes)
 
 
 def outlet_report(
-    planned_visits: DataFrame,
-    max_minutes: float = schemas.MAX_VISIT_MINUTES,
-    volume_max_minutes: float = schemas.VOLUME_MAX_MINUTES,
+    planned: DataFrame,
     location_tag: str = "  FL",
     keys: Sequence[str] = ("customer",),
+    more_attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Planned against actual hours and volume per hour, per outlet.
 
-    An outlet is listed when it has a visit longer than zero and shorter than
-    ``volume_max_minutes``.  It gets one row per distinct (name, chain,
-    location) of its master rows and per distinct planned visit length of its
-    visits up to ``max_minutes``.  The location is shown without its first
-    state tag; the chain is shown as in the master.
+    An outlet is listed when it has a core visit (see :func:`visit_parts`).  It gets one
+    row per distinct (name, chain, location, ``more_attributes``) of its master rows and
+    per distinct planned visit length.  The location is shown without its first state
+    tag; the chain is shown as in the master.  ``keys`` may add grouping columns in front
+    of the outlet id, such as a report month.
+    """
+    totals = outlet_report_totals(planned, keys, more_attributes)
+    return outlet_report_rows(totals, location_tag, keys, more_attributes)
+
+
+def outlet_restatement(planned: DataFrame) -> DataFrame:
+    """Outlets with more visits now than when the report was first issued, with their
+    totals then and now.
 
-    The totals, the attribute set and the planned lengths come out of a
-    single aggregation on the outlet id (see :func:`outlet_report_totals`).
-    ``keys`` may add grouping columns in front of the outlet id, such as a
-    report month.
+    ``planned`` is as for :func:`outlet_totals`, with a column ``late`` that is true for
+    visits landed after the first issue.  Outlets without visits then count 0.
     """
-    totals = outlet_report_totals(planned_visits, max_minutes, volume_max_minutes, keys)
-    return outlet_report_rows(totals, location_tag, keys)
+    now = _outlet_aggregates()[:3]
+    at_first = planned.withColumns(
+        {f"first_{c}": F.when(F.col("late"), 0).otherwise(F.col(c)) for c in ("visits", "summed_visits", "summed_us")}
+    )
+    first_planned = F.sum(F.col("planned_minutes").cast("long") * F.col("first_summed_visits"))
+    totals = at_first.groupBy("customer").agg(
+        *now,
+        F.sum("first_visits").alias("first_visit_count"),
+        F.coalesce(first_planned, F.lit(0)).alias("first_planned_minutes"),
+        (F.sum("first_summed_us").cast("double") / F.lit(float(MICROS_PER_MINUTE))).alias("first_actual_minutes"),
+    )
+    pairs = [(f"first_{c}", c) for c in ("visit_count", "planned_minutes", "actual_minutes")]
+    return totals.where(F.col("visit_count") > F.col("first_visit_count")).select("customer", *sum(pairs, ()))
 
 
 def hours_rollup(report: DataFrame, by: str = "location") -> DataFrame:
@@ -233,24 +265,18 @@ def time_share_parts(distinct_visits: DataFrame) -> DataFrame:
 def time_share_from_parts(parts: DataFrame) -> DataFrame:
     """The time-share report from :func:`time_share_parts` rows.
 
-    A window over the few rows of each outlet forms the outlet totals; a
-    class with a null duration counts 0.
+    The rows of each outlet are added up and the totals joined back to them, so that
+    an outlet with very many names, such as the unreadable one, needs no single task.
+    A class with a null duration counts 0.
     """
-    outlet = Window.partitionBy("customer")
 
     def class_total(name: str) -> Column:
-        nulls = F.sum(f"__{name}_nulls").over(outlet)
-        micros = F.coalesce(F.sum(f"__{name}_us").over(outlet), F.lit(0))
-        return F.when(nulls > 0, F.lit(0)).otherwise(micros).cast("long")
+        micros = F.coalesce(F.sum(f"__{name}_us"), F.lit(0))
+        return F.when(F.sum(f"__{name}_nulls") > 0, F.lit(0)).otherwise(micros).cast("long")
 
-    totals = parts.select(
-        "customer",
-        *VISIT_ATTRIBUTES,
-        class_total("m").alias("__m"),
-        class_total("x").alias("__x"),
-        class_total("z").alias("__z"),
-    )
-    return totals.withColumns(
+    totals = parts.groupBy("customer").agg(*[class_total(n).alias(f"__{n}") for n in ("m", "x", "z")])
+    rows = null_safe_join(parts.select("customer", *VISIT_ATTRIBUTES), totals, "customer", "inner")
+    return rows.withColumns(
         _time_share_values(F.col("__m"), F.col("__x"), F.col("__z"))
     ).select(*TIME_SHARE_COLUMNS)
 
@@ -262,14 +288,24 @@ def visit_time_share(distinct_visits: DataFrame) -> DataFrame:
     makes that class count 0.  Other classes count nowhere.  The outlet gets
     one row per distinct (account name, location, chain, sub-channel) of its
     visits; shares are null when the total is 0.
-
-    The visits are first reduced per outlet and attribute set (a partial
-    aggregation), then a window over those few rows per outlet forms the
-    outlet totals, so no visit rows are gathered per outlet.
     """
     return time_share_from_parts(time_share_parts(distinct_visits))
 
 
+def outlet_time_share(distinct: DataFrame, outlets: DataFrame) -> DataFrame:
+    """:func:`visit_time_share` from distinct visits without master attributes.
+
+    The visits are reduced per outlet and account name before the master is joined.
+    """
+    # The row count keeps the removal of repeats in both uses of these parts, which then share its shuffle.
+    parts = (
+        distinct.groupBy("customer", "account_name")
+        .agg(*_class_parts(), F.count(F.lit(1)).alias("__visits"))
+        .where("__visits > 0")
+    )
+    return time_share_from_parts(with_attribute_sets(parts, outlets))
+
+
 def time_share_rollup(time_share: DataFrame, by: str) -> DataFrame:
     """Class hours and total minutes of the time-share report summed per
     value of ``by`` (null is a group), with each share taken of the summed
@@ -294,15 +330,14 @@ def time_share_rollup(time_share: DataFrame, by: str) -> DataFrame:
 def second_visit_day_parts(distinct_visits: DataFrame) -> DataFrame:
     """Per (outlet, day): number of second visits and, for first and second
     visits, rows, null durations and summed microseconds.  Additive, so
-    partial results of several loads merge by adding.  Null days are left
-    out since they cannot be matched to a day."""
+    partial results of several loads merge by adding.  A null day has no second
+    visits since they cannot be matched to it."""
     cls = F.col("class")
-    first, second = cls.isin(SALES, NO_ORDER), cls == SECOND
+    first, second = cls.isin(SALES, NO_ORDER), (cls == SECOND) & F.col("visit_date").isNotNull()
     nulls = F.col("minutes").isNull()
     us = minutes_to_micros("minutes")
     return (
-        distinct_visits.where(F.col("visit_date").isNotNull())
-        .groupBy("customer", "visit_date")
+        distinct_visits.groupBy("customer", "visit_date")
         .agg(
             count_where(second).alias("__seconds"),
             count_where(first).alias("__first_rows"),
@@ -361,3 +396,17 @@ def second_visit_day_comparison(distinct_visits: DataFrame) -> DataFrame:
     days = second_visit_day_totals(distinct_visits)
     attributes = distinct_visits.select("customer", *VISIT_ATTRIBUTES).distinct()
     return attach_visit_attributes(days, attributes)
+
+
+SECOND_VISIT_SUMS = ["__first_us", "__second_us"]
+
+
+def outlet_second_visit_days(distinct: DataFrame, outlets: DataFrame) -> DataFrame:
+    """:func:`second_visit_day_totals` from distinct visits without master attributes."""
+    parts = second_visit_day_parts(distinct)
+    return second_visit_days_from_parts(times_attribute_sets(parts, outlets, SECOND_VISIT_SUMS))
+
+
+def outlet_second_visit_comparison(distinct: DataFrame, outlets: DataFrame) -> DataFrame:
+    """:func:`second_visit_day_comparison` from distinct visits without master attributes."""
+    return attach_visit_attributes(outlet_second_visit_days(distinct, outlets), outlet_attributes(distinct, outlets))

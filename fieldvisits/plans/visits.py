@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import (
+    NO_ORDER,
     SECOND,
     account_id,
     duration_minutes,
@@ -24,6 +25,7 @@ from ..functions import (
     visit_class,
     visit_day,
 )
+from ..functions.parsing import MICROS_PER_MINUTE, duration_micros
 from ..operators import null_safe_join
 
 SELECTED_COLUMNS = [
@@ -59,6 +61,9 @@ DISTINCT_VISIT_COLUMNS = [
     "sub_channel",
 ]
 
+# Those of them that the outlet master gives; the class reports need no others.
+CLASS_ATTRIBUTES = ["location", "key_account", "sub_channel"]
+
 # Outlet attributes the class reports show beside each outlet.
 VISIT_ATTRIBUTES = ["account_name", "location", "key_account", "sub_channel"]
 
@@ -148,13 +153,46 @@ def classify_visits(selected: DataFrame) -> DataFrame:
     )
 
 
-def distinct_classified_visits(classified: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Classed visits with master attributes, repeats removed.
+def distinct_visits(classified: DataFrame) -> DataFrame:
+    """Classed visits without repeats, before the master is joined.
 
     The distinct runs after the code is reduced to its class, so two visits
     with different codes but the same class and values become one row.
     """
-    return enrich_visits(classified, outlets).select(*DISTINCT_VISIT_COLUMNS).distinct()
+    return classified.select(*[c for c in DISTINCT_VISIT_COLUMNS if c not in CLASS_ATTRIBUTES]).distinct()
+
+
+def with_attribute_sets(rows: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Each row once per distinct (location, chain, sub-channel) of its outlet in the
+    master, or once with nulls when the master does not know the outlet."""
+    sets = outlets.select("customer", *CLASS_ATTRIBUTES).distinct()
+    return null_safe_join(rows, sets, "customer", "left")
+
+
+def times_attribute_sets(rows: DataFrame, outlets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` as if every row stood once per attribute set of its outlet
+    (see :func:`with_attribute_sets`), without repeating the rows."""
+    sets = outlets.select("customer", *CLASS_ATTRIBUTES).distinct()
+    number = sets.groupBy("customer").agg(F.count(F.lit(1)).alias("__sets"))
+    times = F.coalesce(F.col("__sets"), F.lit(1))
+    joined = null_safe_join(rows, number, "customer", "left")
+    return joined.withColumns({c: F.col(c) * times for c in columns}).drop("__sets")
+
+
+def distinct_classified_visits(classified: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Classed visits with master attributes, repeats removed.
+
+    Repeats go before the join, so the large shuffle carries no master texts.
+    """
+    return with_attribute_sets(distinct_visits(classified), outlets).select(*DISTINCT_VISIT_COLUMNS)
+
+
+def outlet_attributes(distinct: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Distinct (customer, account name, location, chain, sub-channel) of
+    distinct visits without master attributes."""
+    # The count keeps the removal of repeats in the plan, where other uses of the visits share its shuffle.
+    names = distinct.groupBy("customer", "account_name").agg(F.count(F.lit(1)).alias("__visits"))
+    return with_attribute_sets(names.where("__visits > 0"), outlets).select("customer", *VISIT_ATTRIBUTES)
 
 
 def second_visit_days(distinct_visits: DataFrame) -> DataFrame:
@@ -171,7 +209,68 @@ def second_visit_days(distinct_visits: DataFrame) -> DataFrame:
     return null_safe_join(distinct_visits, days, ["customer", "visit_date"], "left_semi")
 
 
-def outlet_visit_attributes(distinct_visits: DataFrame) -> DataFrame:
-    """Distinct (customer, account name, location, chain, sub-channel) seen in
-    the classed visits."""
-    return distinct_visits.select("customer", *VISIT_ATTRIBUTES).distinct()
+def next_second_visits(classified: DataFrame) -> DataFrame:
+    """For each (outlet, start) of a first visit without order, the start of the
+    outlet's next second visit, the wait in minutes and whether it came the same day.
+
+    Visits without an outlet id or start are left out.  The search runs within each
+    outlet's day and then over the outlet's days, so a large outlet is spread over tasks.
+    """
+    start, day = F.col("execution_start"), visit_day("execution_start")
+    known = classified.where(
+        F.col("class").isin(NO_ORDER, SECOND) & F.col("customer").isNotNull() & start.isNotNull()
+    )
+    starts = known.groupBy("customer", "execution_start").agg(
+        F.bool_or(F.col("class") == NO_ORDER).alias("__no_order"),
+        F.max(F.when(F.col("class") == SECOND, start)).alias("__second"),
+    ).withColumn("__day", day)
+
+    def earliest_after(column: str, by: Sequence[str], order: str) -> Column:
+        later = Window.partitionBy(*by).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min(column).over(later)
+
+    days = starts.groupBy("customer", "__day").agg(F.min("__second").alias("__first"))
+    days = days.select("customer", "__day", earliest_after("__first", ["customer"], "__day").alias("__later_day"))
+    same_day = starts.withColumn("__same_day", earliest_after("__second", ["customer", "__day"], "execution_start"))
+    found = same_day.where("__no_order").join(days, ["customer", "__day"])
+    return found.select(
+        "customer", "execution_start", F.coalesce("__same_day", "__later_day").alias("second_start"),
+        F.col("__same_day").isNotNull().alias("same_day"),
+    ).select(
+        "customer", "execution_start", "second_start",
+        duration_minutes("execution_start", "second_start").alias("wait_minutes"), "same_day",
+    )
+
+
+def time_on_site(selected: DataFrame, max_minutes: float = schemas.MAX_VISIT_MINUTES) -> DataFrame:
+    """Per outlet and calendar day: visits in progress, their summed minutes, and the
+    minutes with at least one visit in progress.
+
+    Visits longer than zero and up to ``max_minutes`` count, each in every day it
+    touches with its part in that day.  Parts that start together are combined before
+    the days are put in order, so repeats cost nothing there.
+    """
+    d = F.col("minutes")
+    touched = F.sequence(F.to_date("execution_start"), F.to_date("execution_end"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    parts = (
+        selected.where(F.col("customer").isNotNull() & (d > 0) & (d <= max_minutes))
+        .select("customer", "execution_start", "execution_end", F.explode(touched).alias("day"))
+        .select(
+            "customer", "day",
+            F.greatest("execution_start", midnight).alias("start"),
+            F.least("execution_end", F.date_add("day", 1).cast("timestamp_ntz")).alias("end"),
+        )
+        .where(F.col("start") < F.col("end"))
+        .groupBy("customer", "day", "start")
+        .agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("visits"), F.sum(duration_micros("start", "end")).alias("us"))
+    )
+    earlier = Window.partitionBy("customer", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest("start", F.max("end").over(earlier))
+    new = parts.withColumn("new_us", F.greatest(duration_micros(covered, F.col("end")), F.lit(0)))
+    per_minute = F.lit(float(MICROS_PER_MINUTE))
+    return new.groupBy("customer", "day").agg(
+        F.sum("visits").alias("visits"),
+        (F.sum("us").cast("double") / per_minute).alias("visit_minutes"),
+        (F.sum("new_us").cast("double") / per_minute).alias("on_site_minutes"),
+    )

@@ -37,7 +37,7 @@ def test_months_include_both_boundary_instants(spark):
         {"visit_code": F.col("code"), "planned_start": F.col("s").cast(kind), "planned_end": F.col("e").cast(kind)}
     )
     t = dataclasses.replace(t, visits=rows.select(*t.visits.columns))
-    got = refresh.monthly_planned_visits(t, dt.date(2019, 6, 1), dt.date(2019, 11, 1))
+    got = refresh.monthly_visits(t.visits, dt.date(2019, 6, 1), dt.date(2019, 11, 1))
     assert sorted((r["visit_code"], r["month"].month) for r in got.collect()) == [
         ("AUG1", 8), ("BACK", 6), ("BACK", 7), ("BACK", 8), ("JUL0", 6), ("JUL0", 7), ("NOV0", 10),
     ]
@@ -53,7 +53,7 @@ def test_a_trailing_line_break_is_unreadable(spark):
 def test_volumes_of_any_size(spark, volume):
     row = [(7, 20, 30.0, str(volume))] * 3
     planned = spark.createDataFrame(row, "customer long, planned_minutes int, minutes double, volume string")
-    assert reports.outlet_totals(planned).first()["volume"] == pytest.approx(volume)
+    assert reports.outlet_totals(reports.visit_parts(planned)).first()["volume"] == pytest.approx(volume)
 
 
 def test_a_repeated_rule_key_fails_even_a_count(spark):

@@ -186,7 +186,7 @@ def test_reports_on_no_visits_keep_their_schema(spark):
         [], "customer long, minutes double, planned_minutes int, volume string, name string, "
             "key_account string, location string",
     )
-    rep = reports.outlet_report(planned)
+    rep = reports.outlet_report(reports.visit_parts(planned))
     assert rep.columns == reports.OUTLET_REPORT_COLUMNS and rep.count() == 0
     assert reports.hours_rollup(rep).count() == 0
 

@@ -69,6 +69,8 @@ RULE_TABLE_JOBS = {
     "planned_time_source_counts",
     "location_hours_rollup",
     "key_account_hours_rollup",
+    "channel_hours_rollup",
+    "outlet_report_restatement",
     "over_plan_outlets",
     "monthly_outlet_report",
     "resolve_planned_time",

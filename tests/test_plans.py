@@ -3,6 +3,7 @@ tables, one shuffle for the outlet report and no Python in the plan."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -52,3 +53,16 @@ def test_each_timestamp_is_parsed_at_most_twice(spark, folder, name):
     text = plan(getattr(jobs, name)(spark, folder))
     for column in ("execution_start", "execution_end"):
         assert 1 <= text.count(f"RLIKE({column}#") <= 2
+
+
+@pytest.mark.parametrize("name", ["visit_time_share_report", "outlet_second_visit_summary", "outlet_report",
+                                  "outlet_daily_load", "visit_class_domain", "outlet_report_restatement"])
+def test_the_visit_log_is_read_once(spark, folder, name):
+    """Where a report uses the visits twice, both uses read one shuffle."""
+    df = getattr(jobs, name)(spark, folder)
+    df.collect()
+    final = plan(df).split("+- == Initial Plan ==")[0]
+    details = plan(df).split("\n\n\n")
+    read = [d for d in details if "Scan parquet" in d and "visits.parquet" in d]
+    used = [d for d in read if re.search(rf"Scan parquet +{re.escape(d.split()[0])}", final)]
+    assert len(used) == 1

@@ -174,10 +174,19 @@ def test_outlet_totals_with_shuffled_joins(spark, folder):
         assert rows(df) == normalise(expected_totals())
         text = executed_plan(df)
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
-    # AQE split the hot outlet's partition rather than give it to one task
+    # AQE splits the rows of a large chain rather than give them to one task
     assert "skew=true" in text
 
 
+def test_a_hot_outlet_is_split_where_visits_are_joined(spark, folder):
+    with settings(spark, **SHUFFLED):
+        df = jobs.apply_overrides(spark, folder)
+        df.collect()
+        text = executed_plan(df)
+    # AQE split the hot outlet's partition rather than give it to one task
+    assert "SortMergeJoin(skew=true)" in text
+
+
 def test_reports_do_not_depend_on_the_join_strategy(spark, folder):
     names = ["outlet_report", "visit_time_share_report", "second_visit_day_comparison"]
     broadcast = {n: rows(getattr(jobs, n)(spark, folder)) for n in names}
