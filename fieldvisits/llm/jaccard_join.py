@@ -106,12 +106,13 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _merge(entries: DataFrame, percent: int) -> DataFrame:
-    """Lists with two nodes or more, each entry with the hub it is compared with."""
+    """Lists with two nodes or more, each entry with its hub and whether the two can link by this list.
+
+    They can't when this shingle, were it the first that they share, leaves too few after it.  Nodes
+    that link have a first shared shingle, so they are compared by its list.
+    """
 
     def hubs(batches):
-        key = hub = None
-        hub_size = 0
-        last = -1
         for batch in key_runs(batches, "shingle"):
             keys = batch["shingle"].to_numpy()
             node, size = batch["node"].to_numpy(), batch["size"].to_numpy()
@@ -127,18 +128,22 @@ def _merge(entries: DataFrame, percent: int) -> DataFrame:
             apart = pair[(size[pair] - place[pair] < need) | (size[pair + 1] - place[pair + 1] < need)]
             shared[apart] = shared[apart + 1] = False
             shared = np.flatnonzero(shared)
-            out = np.empty(len(shared), _SIGNED)
+            if not len(shared):
+                continue
+            hub, last = np.empty(len(shared), np.int64), int(shared[0])
             for i, at in enumerate(shared.tolist()):
-                if keys[at] != key or hub_size * 100 < size[at] * percent or last < 0:
-                    key, hub, hub_size, last = keys[at], node[at], size[at], at
-                out[i] = hub
-            if len(shared):
-                yield pa.RecordBatch.from_pydict({
-                    "shingle": keys[shared], "node": node[shared], "size": size[shared], "place": place[shared], "hub": out,
-                })
+                if keys[at] != keys[last] or int(size[last]) * 100 < int(size[at]) * percent:
+                    last = at
+                hub[i] = last
+            need = _pair_overlap(size[shared].astype(np.int64) + size[hub], percent)
+            near = (size[shared] - place[shared] >= need) & (size[hub] - place[hub] >= need)
+            yield pa.RecordBatch.from_pydict({
+                "shingle": keys[shared], "node": node[shared], "size": size[shared], "place": place[shared],
+                "hub": node[hub], "near": near,
+            })
 
     ordered = entries.repartition("shingle").sortWithinPartitions("shingle", "size", "node")
-    return ordered.mapInArrow(hubs, "shingle long, node long, size int, place int, hub long")
+    return ordered.mapInArrow(hubs, "shingle long, node long, size int, place int, hub long, near boolean")
 
 
 def _open_pairs(batch: pa.RecordBatch, part: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -272,10 +277,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     lists = checkpointed(_merge(_short_lists(docs, shingle_words, percent), percent))
 
-    tried = lists.where("hub <> node").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    met = lists.where("hub <> node")
+    tried = met.where("near").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     tried = checkpointed(tried.distinct())
     # Nodes that never met a hub of fitting size have no pair to compare, now or later.
-    ends = tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "node")
+    ends = met.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     keys = first.join(ends, "node", "left_semi")
     texts = docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"])).select("node", "text")
     sets = checkpointed(_members(texts, shingle_words))
