@@ -15,6 +15,8 @@ binary search in the long ones.
   so far are joined into components, only nodes of one list that are still in
   different components are compared with each other.  Every link therefore
   either was verified or joins nodes that are already connected.
+* Each node has a sketch of fixed size that bounds how much it can share with
+  another.  Whole sets are gathered only for pairs that this bound lets link.
 """
 
 from __future__ import annotations
@@ -28,12 +30,13 @@ from pyspark.sql import functions as F
 
 from fieldvisits.llm.components import checkpointed, connected_components
 from fieldvisits.llm.counts import corpus_counts
-from fieldvisits.llm.tables import key_runs
+from fieldvisits.llm.tables import key_runs, likely_rows
 from fieldvisits.llm.words import mix, shingle_sets, shingles, slices, words
 
 COUNT_SLOTS = 1 << 20
 #: Compared pairs that a task remembers, since two nodes often meet in several lists.
 REMEMBERED_PAIRS = 1_000_000
+SKETCH_BITS = 512
 _SIGNED = np.int64
 
 
@@ -46,6 +49,26 @@ def _sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], list[int
     return members, [node if len(x) else None for x, node in zip(members, nodes.tolist())]
 
 
+def _sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """For each set, whether an odd number of its members falls on each of SKETCH_BITS bits."""
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    bits = (np.concatenate(sets) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    counts = np.bincount(rows * SKETCH_BITS + bits, minlength=len(sets) * SKETCH_BITS)
+    return [x.tobytes() for x in np.packbits((counts & 1).astype(bool).reshape(-1, SKETCH_BITS), axis=1)]
+
+
+def _sketch_words(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def _may_link(x: np.ndarray, y: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sketches and ``total`` shingles together can be similar enough.
+
+    Shared members cancel out, so each bit that differs stands for a shingle that only one has.
+    """
+    return np.bitwise_count(x ^ y).sum(axis=1) <= total - 2 * _pair_overlap(total, percent)
+
+
 def _slot(members: np.ndarray) -> np.ndarray:
     return (members & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
 
@@ -150,10 +173,11 @@ def _open_pairs(batch: pa.RecordBatch, part: np.ndarray, percent: int) -> Iterat
     """For each entry of the lists in ``batch``, the later ones that it may still link with.
 
     They are in another component as ``part`` has it at that moment, have a fitting size
-    and were not this entry's hub or member.
+    (and sketch, where ``batch`` has it) and were not this entry's hub or member.
     """
     keys, node, hub = (batch[c].to_numpy() for c in ("shingle", "node", "hub"))
     size, place = (batch[c].to_numpy().astype(np.int64) for c in ("size", "place"))
+    sketch = _sketch_words(batch["sketch"]) if "sketch" in batch.schema.names else None
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
         if (part[low:high] == part[low]).all():
@@ -165,15 +189,18 @@ def _open_pairs(batch: pa.RecordBatch, part: np.ndarray, percent: int) -> Iterat
             # the first shared shingle leaves room for the others after it
             fits = (part[other] != part[at]) & (hub[other] != node[at])
             fits &= (size[at] - place[at] >= need) & (size[other] - place[other] >= need)
-            if fits.any():
-                yield at, at + 1 + np.flatnonzero(fits)
+            later = at + 1 + np.flatnonzero(fits)
+            if sketch is not None and len(later):
+                later = later[_may_link(sketch[later], sketch[at], size[later] + size[at], percent)]
+            if len(later):
+                yield at, later
 
 
-def _open_links(lists: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) inside the lists between nodes that are not yet connected.
 
-    The sets of the few entries concerned are brought to their lists and compared there,
-    so no pair that fails is ever a row.
+    First the sketches of the entries concerned are brought to their lists, then the sets of
+    the few that remain.  They are compared there, so no pair that fails is ever a row.
     """
 
     def keep(batches):
@@ -207,7 +234,9 @@ def _open_links(lists: DataFrame, components: DataFrame, sets: DataFrame, percen
     known = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     known = known.select("shingle", "node", "size", "place", "hub", "component")
     entries = known.repartition("shingle").sortWithinPartitions(*order).mapInArrow(keep, known.schema)
-    entries = checkpointed(entries).join(sets, "node")
+    entries = checkpointed(entries).join(nodes.select("node", "sketch"), "node")
+    entries = checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(keep, entries.schema))
+    entries = entries.join(_members(docs, nodes, entries.select("node"), size), "node")
     return checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
 
 
@@ -218,8 +247,8 @@ def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return shared * 100 >= percent * (len(x) + len(y) - shared)
 
 
-def _members(texts: DataFrame, size: int) -> DataFrame:
-    """(node, members): the whole shingle sets of ``texts`` (node, text).
+def _members(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(node, members): the whole shingle sets of the ``wanted`` nodes, read from one document each.
 
     Members are the upper halves of the shingle hashes, in order.  Two texts of a thousand
     words share one of these by accident in about one of 4,000 comparisons, which matters
@@ -234,7 +263,23 @@ def _members(texts: DataFrame, size: int) -> DataFrame:
                 rows = pa.RecordBatch.from_pydict({"node": part["node"], "members": pa.array([(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary())})
                 yield rows.filter(own)  # a repeated doc_id also brings the texts of its other rows
 
-    return texts.mapInArrow(members, "node long, members binary")
+    keys = checkpointed(nodes.select("node", "doc_id").join(wanted.distinct(), "node", "left_semi"))
+    texts = likely_rows(docs, keys, "doc_id").join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]))
+    return checkpointed(texts.select("node", "text").mapInArrow(members, "node long, members binary"))
+
+
+def _fitting(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches let them link."""
+
+    def fitting(batches):
+        for batch in batches:
+            total = batch["a_size"].to_numpy() + batch["b_size"].to_numpy()
+            keep = _may_link(_sketch_words(batch["x"]), _sketch_words(batch["y"]), total, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    nodes = nodes.select("node", "size", "sketch")
+    sides = pairs.join(nodes.toDF("a", "a_size", "x"), "a").join(nodes.toDF("b", "b_size", "y"), "b")
+    return checkpointed(sides.mapInArrow(fitting, "a long, b long"))
 
 
 def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -271,25 +316,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
                     "doc_id": part["doc_id"],
                     "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                     "node": pa.array(nodes, pa.int64()),
+                    "sketch": pa.array(_sketches(sets), pa.binary()),
                 })
 
-    rows = checkpointed(docs.mapInArrow(sizes, "doc_id long, n_shingles long, node long"))
-    first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    rows = checkpointed(docs.mapInArrow(sizes, "doc_id long, n_shingles long, node long, sketch binary"))
+    nodes = rows.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch")
+    )
     lists = checkpointed(_merge(_short_lists(docs, shingle_words, percent), percent))
 
     met = lists.where("hub <> node")
     tried = met.where("near").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    tried = checkpointed(tried.distinct())
-    # Nodes that never met a hub of fitting size have no pair to compare, now or later.
-    ends = met.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    keys = first.join(ends, "node", "left_semi")
-    texts = docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"])).select("node", "text")
-    sets = checkpointed(_members(texts, shingle_words))
-
+    tried = _fitting(tried.distinct(), nodes, percent)
+    sets = _members(docs, nodes, tried.select(F.explode(F.array("a", "b")).alias("node")), shingle_words)
     links = _probe(tried, sets, percent)
-    links = links.union(_open_links(lists, connected_components(links), sets, percent))
+    links = links.union(_open_links(lists, connected_components(links), nodes, docs, shingle_words, percent))
     members = connected_components(links)
-    smallest = first.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = nodes.select("node", "doc_id").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     group = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = smallest.join(group, "component").select("node", "component_id")
     return rows.join(classes, "node", "left").select(

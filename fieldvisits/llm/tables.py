@@ -24,6 +24,21 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < round(parts * share))
 
 
+def likely_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``keys``, to shrink a join's shuffle.
+
+    Every row with a key stays.  The keys are sent to all tasks as one bit each of at most
+    8 MB; with very many keys more of the other rows stay too.
+    """
+    width, slots = 1 << 15, 1 << 26
+    slot = F.pmod(F.xxhash64(column), F.lit(slots))
+    place = lambda df: df.withColumns({"_block": F.floor(slot / width), "_bit": slot % width})
+    bits = place(keys.select(column)).groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    found = place(rows).join(F.broadcast(bits), "_block").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return found.select(*rows.columns)
+
+
 def key_runs(batches, key: str) -> Iterator[pa.RecordBatch]:
     """Batches cut so that no run of equal keys is split between two of them."""
     held: list[pa.RecordBatch] = []

@@ -4,6 +4,7 @@ import random
 import re
 
 from fieldvisits.llm.jaccard_join import similar_documents
+from fieldvisits.llm.tables import likely_rows
 
 SCHEMA = "lang string, doc_id long, text string, node long, component_id string"
 
@@ -69,3 +70,12 @@ def test_empty_table_and_repeated_ids(spark):
     long = " ".join(map(str, range(100)))
     got = run(spark, [(3, long), (3, "other words"), (1, long + " end"), (2, None)], percent=80)
     assert got == [(1, 97, 1), (2, 0, 2), (3, 1, 3), (3, 96, 1)]
+
+
+def test_likely_rows_keep_every_key(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 1000 = 7, null, id) AS doc_id", "id AS place")
+    keys = rows.where("place % 100 = 7").select("doc_id")
+    kept = {r["place"] for r in likely_rows(rows, keys, "doc_id").collect()}
+    assert {i for i in range(20_000) if i % 100 == 7} <= kept
+    assert len(kept) < 300
+    assert likely_rows(rows, keys.limit(0), "doc_id").count() == 0
