@@ -210,6 +210,18 @@ def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs:
                 wanted[at] = wanted[others] = True
             yield batch.filter(pa.array(wanted))
 
+    def regroup(batches):
+        """Key each list by what is left of its members: near copies meet in many lists, one is enough."""
+        for batch in keep(batches):
+            if batch.num_rows:
+                keys, node = batch["shingle"].to_numpy(), batch["node"]
+                starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                sums = np.add.reduceat(mix(node.to_numpy().view(np.uint64), 5), starts)
+                group = np.repeat(sums.view(_SIGNED), np.diff(np.append(starts, len(keys))))
+                # Place and hub belong to a single list, so they rule out no pair of the joint one.
+                new = {"shingle": pa.array(group), "place": pa.array(np.zeros(len(keys), np.int32)), "hub": node}
+                yield pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in batch.schema.names], batch.schema.names)
+
     def compare(batches):
         seen: set[tuple[int, int]] = set()
         for batch in key_runs(batches, "shingle"):
@@ -235,7 +247,8 @@ def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs:
     known = known.select("shingle", "node", "size", "place", "hub", "component")
     entries = known.repartition("shingle").sortWithinPartitions(*order).mapInArrow(keep, known.schema)
     entries = checkpointed(entries).join(nodes.select("node", "sketch"), "node")
-    entries = checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(keep, entries.schema))
+    entries = entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(regroup, entries.schema)
+    entries = checkpointed(entries.distinct())
     entries = entries.join(_members(docs, nodes, entries.select("node"), size), "node")
     return checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
 
