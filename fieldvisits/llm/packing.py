@@ -15,6 +15,7 @@ from bisect import bisect_right, insort
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ BLOCK_TOKENS = 16 * STEP_TOKENS
 ENCODED_ROWS = 256
 CACHED_WORDS = 800_000
 _WIDTH = 4  # bytes of an id
+_LENGTH = attrgetter("length")
 
 
 class Piece(NamedTuple):
@@ -88,17 +90,17 @@ def fill_windows(pieces: list[Piece], tiers: Sequence[int]) -> tuple[list[tuple[
             full, piece = cut(piece, tiers[-1])
             windows.append((tiers[-1], [full]))
         pool.append(piece)
-    pool.sort()
+    pool.sort(key=_LENGTH)  # by length alone: ids of documents can be null
     while pool:
         held = [pool.pop()]
         tier = next(t for t in tiers if t >= held[0].length)
         gap = tier - held[0].length
         while gap and pool:
-            fits = bisect_right(pool, gap, key=lambda p: p.length)
+            fits = bisect_right(pool, gap, key=_LENGTH)
             piece = pool.pop(max(0, fits - 1))
             if piece.length > gap:
                 piece, rest = cut(piece, gap)
-                insort(pool, rest)
+                insort(pool, rest, key=_LENGTH)
             held.append(piece)
             gap -= piece.length
         if gap:
