@@ -19,7 +19,18 @@ _NUMERIC = re.compile(r"[0-9+][0-9\x20().+-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b")
+_IBAN_HEAD = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+#: Characters of an account number by country; other countries have no fixed length.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN_REST = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]){{{length - 4}}}\b") for length, countries in _IBAN_LENGTHS.items() for country in countries.split()
+}
+_IBAN_OTHER = re.compile(r"(?:\x20?[A-Z0-9]){11,30}\b")
 
 #: How sure a confirmed match is by itself, and words that make it surer.
 SURE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9}
@@ -59,6 +70,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, each as long as its country has them, whatever capitals or digits follow."""
+    done = 0
+    for head in _IBAN_HEAD.finditer(text):
+        rest = _IBAN_REST.get(head[0][:2], _IBAN_OTHER).match(text, head.end()) if head.start() >= done else None
+        if rest and mod97((head[0] + rest[0]).replace(" ", "")):
+            done = rest.end()
+            yield head.start(), done
+
+
 def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
@@ -77,9 +98,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         for m in _PHONE.finditer(text, low, high):
             if 10 <= len(_digits(m[0])) <= 15:
                 found.append((m.start(), 3, m.end()))
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            found.append((m.start(), 4, m.end()))
+    found += [(start, 4, end) for start, end in _accounts(text)]
     return sorted(found)
 
 
