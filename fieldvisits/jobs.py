@@ -233,7 +233,9 @@ def distinct_classified_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def second_visit_days(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct classed visits on outlet days that had a second visit."""
-    return visits.second_visit_days(_distinct_classified(load_tables(spark, folder)))
+    t = load_tables(spark, folder)
+    found = visits.with_attribute_sets(visits.second_visit_days(_distinct(t)), t.outlets)
+    return found.select(*visits.DISTINCT_VISIT_COLUMNS)
 
 
 def outlet_visit_attributes(spark: SparkSession, folder: str) -> DataFrame:

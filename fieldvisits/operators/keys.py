@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 def unique_by_key(table: DataFrame, key: str | Sequence[str], name: str) -> DataFrame:
     """Return ``table`` with one row per key, failing if any key repeats.
 
-    Null is a key like any other.  The key column is replaced by an expression
+    Null is a key like any other.  Every column is replaced by an expression
     that raises an error for a repeated key, so any job that looks a row up in
-    this table fails instead of returning multiplied rows.
+    this table, or first filters it by a value, fails instead of returning
+    multiplied rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     values = [c for c in table.columns if c not in keys]
@@ -30,9 +31,8 @@ def unique_by_key(table: DataFrame, key: str | Sequence[str], name: str) -> Data
         F.lit(f"repeated key in {name}: "),
         F.coalesce(F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]), F.lit("NULL")),
     )
-    # In the key, which every lookup needs: a job that reads no value must fail as well.
-    checked = F.when(F.col("__rows") > 1, F.raise_error(message)).otherwise(F.col(keys[0]))
-    return counted.select(checked.alias(keys[0]), *keys[1:], *values)
+    checked = lambda c: F.when(F.col("__rows") > 1, F.raise_error(message)).otherwise(F.col(c)).alias(c)
+    return counted.select(*[checked(c) for c in (*keys, *values)])
 
 
 def repeated_keys(table: DataFrame, key: str, name: str) -> DataFrame:

@@ -201,10 +201,13 @@ def second_visit_days(distinct_visits: DataFrame) -> DataFrame:
     A semi join keeps each visit once however many second visits share its
     day; null outlet ids match each other, a null day matches nothing.
     """
+    # Second visits are counted and not filtered, so that both sides read one shuffle of the visits.
+    seconds = F.count_if((F.col("class") == SECOND) & F.col("visit_date").isNotNull())
     days = (
-        distinct_visits.where((F.col("class") == SECOND) & F.col("visit_date").isNotNull())
+        distinct_visits.groupBy("customer", "visit_date")
+        .agg(seconds.alias("__seconds"))
+        .where("__seconds > 0")
         .select("customer", "visit_date")
-        .distinct()
     )
     return null_safe_join(distinct_visits, days, ["customer", "visit_date"], "left_semi")
 
@@ -229,8 +232,12 @@ def next_second_visits(classified: DataFrame) -> DataFrame:
         later = Window.partitionBy(*by).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
         return F.min(column).over(later)
 
-    days = starts.groupBy("customer", "__day").agg(F.min("__second").alias("__first"))
-    days = days.select("customer", "__day", earliest_after("__first", ["customer"], "__day").alias("__later_day"))
+    # Counting the first visits lets both uses of the starts read one shuffle; other days need no answer.
+    days = starts.groupBy("customer", "__day").agg(
+        F.min("__second").alias("__first"), F.count_if("__no_order").alias("__asked")
+    )
+    later_day = earliest_after("__first", ["customer"], "__day").alias("__later_day")
+    days = days.select("customer", "__day", "__asked", later_day).where("__asked > 0").drop("__asked")
     same_day = starts.withColumn("__same_day", earliest_after("__second", ["customer", "__day"], "execution_start"))
     found = same_day.where("__no_order").join(days, ["customer", "__day"])
     return found.select(

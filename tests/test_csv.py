@@ -16,6 +16,7 @@ ROWS = [
     (1, 'Café "Ño", Ltd   ', "1,234 cs", "Town  FL", "", "OFF PREMISE", None),
     (2, "  padded  ", None, None, "CHAIN, INC", "ON PREMISE", "BAR/TAVERN"),
     (None, "", "", "x", None, "OTHER", "  "),
+    (4, "NA", '"NA"', ",", '"', "NA,NA", '","'),
 ]
 
 
@@ -24,6 +25,8 @@ def test_outlet_master_round_trip(spark, scratch):
     path = f"{scratch}/outlets_csv"
     write_outlet_master_csv(df.select("sub_channel", "name", "customer", "location", "volume",
                                       "channel", "key_account"), path)
+    lines = {r["value"] for r in spark.read.text(path).collect()}
+    assert 'NA,"",NA,"x","","OTHER","  "' not in lines and '"  ","",NA,"x","","OTHER",NA' in lines
     back = read_outlet_master_csv(spark, path)
     assert back.columns == schemas.OUTLETS.fieldNames()
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
@@ -42,6 +45,15 @@ def test_outlet_master_hand_written_file(spark, scratch):
     assert tuple(r) == (42, 'Say "hi"  ', "1,200", None, "", "OFF PREMISE", "SUPERMARKET")
 
 
+def test_a_line_that_does_not_fit_the_header_fails(spark, scratch):
+    columns = ",".join(schemas.OUTLETS.fieldNames())
+    for number, line in enumerate(["1,a,b", '1,"a,b,c,d,e,f', '1,"a"b,c,d,e,f,g']):
+        with open(f"{scratch}/{number}.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"{columns}\n{line}\n")
+        with pytest.raises(Exception, match="unreadable line"):
+            read_outlet_master_csv(spark, f"{scratch}/{number}.csv").collect()
+
+
 def test_missing_header_column_fails(spark, scratch):
     with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as fh:
         fh.write("customer,name\n1,a\n")
@@ -85,11 +97,11 @@ def test_outlet_master_split_across_tasks(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        split = read_outlet_master_csv(spark, path, multi_line=False)
+        split = read_outlet_master_csv(spark, path)
         tasks = split.rdd.getNumPartitions()
         got = sorted(split.collect(), key=str)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert tasks > 1
     assert got == sorted(df.collect(), key=str)
-    assert sorted(read_outlet_master_csv(spark, path).collect(), key=str) == got
+    assert sorted(read_outlet_master_csv(spark, path, multi_line=True).collect(), key=str) == got

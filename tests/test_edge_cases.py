@@ -60,7 +60,8 @@ def test_a_repeated_rule_key_fails_even_a_count(spark):
     rules = spark.createDataFrame([("A", 1.0), ("A", 2.0)], "chain string, minutes double")
     visits = spark.createDataFrame([("A",)], "chain string")
     joined = visits.join(unique_by_key(rules, "chain", "rules"), "chain")
-    for action in (joined.count, joined.collect):
+    filtered = unique_by_key(rules.withColumn("minutes", F.lit(None).cast("double")), "chain", "rules").where("minutes > 0")
+    for action in (joined.count, joined.collect, filtered.collect):
         with pytest.raises(Exception, match="repeated key in rules"):
             action()
 

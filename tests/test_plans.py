@@ -56,7 +56,8 @@ def test_each_timestamp_is_parsed_at_most_twice(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", ["visit_time_share_report", "outlet_second_visit_summary", "outlet_report",
-                                  "outlet_daily_load", "visit_class_domain", "outlet_report_restatement"])
+                                  "outlet_daily_load", "visit_class_domain", "outlet_report_restatement",
+                                  "second_visit_days", "no_order_follow_up"])
 def test_the_visit_log_is_read_once(spark, folder, name):
     """Where a report uses the visits twice, both uses read one shuffle."""
     df = getattr(jobs, name)(spark, folder)
