@@ -31,11 +31,12 @@ from .functions import (
 )
 from .functions.parsing import MICROS_PER_MINUTE
 from .operators import null_safe_join, unique_by_key
-from .plans import diagnostics, planning, refresh, reports, visits
+from .plans import activity, comparisons, diagnostics, forecast, name_matching, period_run, planning, refresh, reports, visits
 from .session import run_folder, shared_folder
 from .sources import csv as csv_source
 from .sources import snapshots
 from .sources.tables import VisitTables, load_tables, read_table
+from .streaming.visit_streams import latest_per_code
 
 # ---------------------------------------------------------------- pipelines
 
@@ -446,6 +447,78 @@ def visit_type_class_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return c.groupBy("visit_type", "class").agg(F.count(F.lit(1)).alias("visits"))
 
 
+# ------------------------------------------------------------ activity and comparisons
+
+PERIOD_DAYS = (dt.date(2019, 6, 1), dt.date(2019, 10, 31))
+CUT_OFF = dt.date(2019, 11, 1)
+
+
+def _first_landed(t: VisitTables) -> DataFrame:
+    """Selected visits without rows that landed again, with their first landing."""
+    first = diagnostics.visit_repeat_groups(t.visits).withColumnRenamed("first_loaded_at", "loaded_at")
+    return visits.select_visits(first)
+
+
+def peak_visits_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the most visits in progress at one moment over all outlets, and when."""
+    return activity.peak_in_progress(_first_landed(load_tables(spark, folder)))
+
+
+def outlet_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every master outlet's visit days in the period and its longest stretch without one."""
+    t = load_tables(spark, folder)
+    return activity.coverage_gaps(_selected(t), t.outlets, *PERIOD_DAYS)
+
+
+def outlet_plan_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet, how many planned visits were finished, cancelled or left open, and how
+    late the finished ones began."""
+    return activity.plan_fulfilment(latest_per_code(read_table(spark, folder, "visits")))
+
+
+def late_load_forecast(spark: SparkSession, folder: str, cut_off: dt.date = CUT_OFF) -> DataFrame:
+    """The visits to expect for each day up to the cut-off once all late rows have landed."""
+    t = load_tables(spark, folder)
+    in_time = t.visits.where(F.to_date("loaded_at") <= F.lit(cut_off))
+    return forecast.expected_visits(_first_landed(t.replaced(visits=in_time)), cut_off)
+
+
+def outlet_id_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits without a master outlet, and the outlet that their account name points to."""
+    t = load_tables(spark, folder)
+    return name_matching.recover_outlets(_selected(t), t.visits, t.outlets)
+
+
+def visit_time_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and minutes for every combination of chain, location and class, with all subtotals."""
+    t = load_tables(spark, folder)
+    return comparisons.visit_time_cube(_distinct(t), t.outlets)
+
+
+def outlet_time_for_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outlet's mean visit length beside what its sub-channel takes for such a volume."""
+    t = load_tables(spark, folder)
+    known = _outlets_visited(t).where(F.col("customer").isNotNull())
+    totals = reports.outlet_totals(known.withColumn("planned_minutes", F.lit(None).cast("int")))
+    return comparisons.time_for_volume(totals, t.outlets)
+
+
+PERIOD_REPORTS = {
+    "outlet_report": _outlet_report,
+    "location_hours_rollup": lambda t: reports.hours_rollup(_outlet_report(t), "location"),
+    "visit_time_share_report": _time_share,
+    "second_visit_day_comparison": lambda t: reports.outlet_second_visit_comparison(_distinct(t), t.outlets),
+    "visit_quarantine": lambda t: diagnostics.visit_quarantine(t.visits),
+}
+
+
+def period_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all reports of the period, set unusable visits aside, and return the control
+    sheet, which accounts for every row of the visit log."""
+    t = load_tables(spark, folder)
+    return period_run.run_period(t, visits.extract_filter(t.visits), PERIOD_REPORTS, run_folder(spark, "period_report_run"))
+
+
 # ------------------------------------------------------------ planning checks
 
 

@@ -637,6 +637,155 @@ SELECT p.customer, CAST(p.day AS DATE) AS day, count(*) AS visits,
        CAST(any_value(o.us) AS DOUBLE) / 60000000 AS on_site_minutes
 FROM parts p JOIN on_site o ON o.customer = p.customer AND o.day = p.day GROUP BY p.customer, p.day"""
 
+# The visit log without rows that differ from another in nothing but their landing.
+_ONCE = """visits AS (
+  SELECT visit_code, visit_type, account, account_name, planned_start, planned_end,
+         execution_start, execution_end, status, source, min(loaded_at) AS loaded_at
+  FROM main.visits {where} GROUP BY ALL
+),"""
+
+# For each start of a day, the visits that have begun by then and not ended.
+PEAK_VISITS_IN_PROGRESS_SQL = f"""WITH {_ONCE.format(where='')} {SELECTED},
+days AS (
+  SELECT execution_start, execution_end,
+         unnest(generate_series(CAST(execution_start AS DATE), CAST(execution_end AS DATE), INTERVAL 1 DAY)) AS day
+  FROM selected WHERE minutes > 0 AND minutes <= 600
+),
+parts AS (
+  SELECT day, greatest(execution_start, day) AS s, least(execution_end, day + INTERVAL 1 DAY) AS e
+  FROM days WHERE greatest(execution_start, day) < least(execution_end, day + INTERVAL 1 DAY)
+),
+starts AS (SELECT day, s, count(*) AS n FROM parts GROUP BY day, s),
+level AS (
+  SELECT t.day, t.s, count(*) AS running FROM starts t JOIN parts p ON p.day = t.day AND p.s <= t.s AND p.e > t.s
+  GROUP BY t.day, t.s
+)
+SELECT CAST(day AS DATE) AS day, (SELECT count(*) FROM parts p WHERE p.day = l.day) AS visits,
+       max(running) AS peak_visits, arg_max(s, (running, -epoch_us(s))) AS peak_start
+FROM level l GROUP BY day"""
+
+# Every day of the period without a visit belongs to the stretch after the last visited day.
+OUTLET_COVERAGE_GAPS_SQL = f"""WITH {SELECTED},
+calendar AS (SELECT CAST(unnest(generate_series(DATE '2019-06-01', DATE '2019-10-31', INTERVAL 1 DAY)) AS DATE) AS day),
+master AS (SELECT DISTINCT customer FROM outlets WHERE customer IS NOT NULL),
+visited AS (SELECT DISTINCT customer, visit_date FROM selected),
+days AS (
+  SELECT m.customer, c.day, v.visit_date,
+         count(v.visit_date) OVER (PARTITION BY m.customer ORDER BY c.day) AS stretch
+  FROM master m CROSS JOIN calendar c LEFT JOIN visited v ON v.customer = m.customer AND v.visit_date = c.day
+),
+stretches AS (
+  SELECT customer, stretch, count(*) FILTER (WHERE visit_date IS NULL) AS free, max(visit_date) AS visit_date
+  FROM days GROUP BY customer, stretch
+)
+SELECT customer, count(visit_date) AS visit_days, max(visit_date) AS last_visit_date,
+       CAST(max(free) AS INTEGER) AS longest_gap_days
+FROM stretches GROUP BY customer"""
+
+OUTLET_PLAN_FULFILMENT_SQL = f"""WITH latest AS ({VISIT_CODE_UPSERT_SQL}),
+planned AS (
+  SELECT {ACCOUNT_ID.format(c='account')} AS customer, status,
+         date_diff('microsecond', planned_start, {_ts('execution_start')}) AS delay
+  FROM latest
+  WHERE source = 'INT' AND visit_type IN ('ZR', 'MERCH')
+    AND planned_start >= TIMESTAMP '2019-06-01 00:00:00' AND planned_end <= TIMESTAMP '2019-11-01 00:00:00'
+)
+SELECT customer, count(*) AS planned_visits, count(*) FILTER (WHERE status = 'FINAL') AS finished_visits,
+       count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled_visits,
+       count(*) FILTER (WHERE status = 'OPEN') AS open_visits,
+       CAST(sum(delay) FILTER (WHERE status = 'FINAL') AS DOUBLE)
+         / nullif(count(delay) FILTER (WHERE status = 'FINAL'), 0) / 60000000 AS start_delay_minutes
+FROM planned GROUP BY customer"""
+
+LATE_LOAD_FORECAST_SQL = f"""WITH {_ONCE.format(where="WHERE loaded_at < TIMESTAMP '2019-11-02 00:00:00'")} {SELECTED},
+lags AS (
+  SELECT CAST(planned_start AS DATE) AS planned_date,
+         greatest(date_diff('day', CAST(planned_start AS DATE), CAST(loaded_at AS DATE)), 0) AS lag,
+         date_diff('day', CAST(planned_start AS DATE), DATE '2019-11-01') AS age
+  FROM selected WHERE CAST(planned_start AS DATE) <= DATE '2019-11-01'
+),
+steps AS (SELECT unnest(generate_series(0, (SELECT max(age) FROM lags) - 1)) AS j),
+factors AS (
+  SELECT j, coalesce(count(*) FILTER (WHERE lag <= j + 1) / nullif(count(*) FILTER (WHERE lag <= j), 0), 1e0) AS f
+  FROM steps JOIN lags ON age > j GROUP BY j
+)
+SELECT planned_date, count(*) AS visits_landed,
+       count(*) * coalesce((SELECT product(f) FROM factors WHERE j >= l.age), 1e0) AS expected_visits
+FROM lags l GROUP BY planned_date, age"""
+
+# All names are compared with all others, which only small tables allow.
+OUTLET_ID_RECOVERY_SQL = f"""WITH {SELECTED},
+master AS (SELECT DISTINCT customer FROM outlets WHERE customer IS NOT NULL),
+names AS (
+  SELECT customer, nullif(trim(lower(name)), '') AS name FROM outlets WHERE customer IS NOT NULL
+  UNION
+  SELECT customer, nullif(trim(lower(account_name)), '') FROM (
+    SELECT DISTINCT {ACCOUNT_ID.format(c='account')} AS customer, account_name FROM visits) JOIN master USING (customer)
+),
+lost AS (
+  SELECT *, nullif(trim(lower(account_name)), '') AS wanted FROM selected
+  WHERE customer IS NULL OR customer NOT IN (SELECT customer FROM master)
+),
+wanted AS (SELECT DISTINCT wanted FROM lost WHERE wanted IS NOT NULL),
+same AS (SELECT wanted, count(DISTINCT customer) AS n, min(customer) AS found FROM wanted JOIN names ON name = wanted GROUP BY wanted),
+known AS (SELECT DISTINCT name FROM names WHERE name IS NOT NULL),
+close AS (
+  SELECT wanted, name FROM wanted JOIN known
+    ON length(name) BETWEEN length(wanted) - 1 AND length(wanted) + 1
+   AND regexp_replace(name, '[^0-9]', '', 'g') = regexp_replace(wanted, '[^0-9]', '', 'g')
+  WHERE wanted NOT IN (SELECT wanted FROM same) AND levenshtein(name, wanted) = 1
+),
+near AS (SELECT wanted, count(DISTINCT customer) AS n, min(customer) AS found FROM close JOIN names USING (name) GROUP BY wanted)
+SELECT l.visit_code, l.account, l.account_name, l.minutes,
+       CASE WHEN s.n > 0 THEN 'same' WHEN r.n > 0 THEN 'near' ELSE 'none' END AS match,
+       coalesce(s.n, r.n, 0) AS candidates, CASE coalesce(s.n, r.n) WHEN 1 THEN coalesce(s.found, r.found) END AS found_customer
+FROM lost l LEFT JOIN same s ON s.wanted = l.wanted LEFT JOIN near r ON r.wanted = l.wanted"""
+
+VISIT_TIME_CUBE_SQL = f"""WITH {DISTINCT_CLASSIFIED}
+SELECT key_account, location, class, grouping(key_account) = 1 AS all_key_accounts,
+       grouping(location) = 1 AS all_locations, grouping(class) = 1 AS all_classes,
+       count(*) AS visits, coalesce({minutes_sum('minutes')}, 0) AS minutes
+FROM distinct_visits GROUP BY CUBE (key_account, location, class)"""
+
+OUTLET_TIME_FOR_VOLUME_SQL = f"""WITH {ENRICHED},
+totals AS (
+  SELECT customer, CAST(coalesce(sum({micros('minutes')}) FILTER (minutes > 0), 0) AS DOUBLE) / 60000000 AS actual_minutes,
+         count(*) AS visit_count, count(*) FILTER (minutes > 0 AND minutes < 360) AS core_visits,
+         avg({VOLUME_NUMBER.format(c='volume')}) FILTER (minutes > 0 AND minutes < 360) AS volume
+  FROM enriched WHERE customer IS NOT NULL AND minutes <= 600 GROUP BY customer
+),
+outlet_rows AS (
+  SELECT DISTINCT t.customer, o.sub_channel, t.volume, t.actual_minutes / t.visit_count AS visit_minutes
+  FROM totals t JOIN outlets o USING (customer) WHERE t.core_visits > 0 AND t.volume > 0
+),
+lines AS (
+  SELECT sub_channel, regr_slope(visit_minutes, ln(volume)) AS b, regr_intercept(visit_minutes, ln(volume)) AS a
+  FROM outlet_rows GROUP BY sub_channel HAVING count(DISTINCT volume) >= 3
+)
+SELECT r.customer, r.sub_channel, r.volume, r.visit_minutes, l.a + l.b * ln(r.volume) AS expected_minutes
+FROM outlet_rows r LEFT JOIN lines l ON l.sub_channel IS NOT DISTINCT FROM r.sub_channel"""
+
+PERIOD_REPORT_RUN_SQL = f"""WITH typed AS (
+  SELECT *, {ACCOUNT_ID.format(c='account')} AS customer,
+         CAST(date_diff('microsecond', {_ts('execution_start')}, {_ts('execution_end')}) AS DOUBLE) / 60000000 AS minutes
+  FROM visits
+),
+outcomes AS (
+  SELECT minutes, CASE
+    WHEN status IS DISTINCT FROM 'FINAL' THEN 'status'
+    WHEN source IS DISTINCT FROM 'INT' THEN 'source'
+    WHEN planned_start IS NULL OR planned_start < TIMESTAMP '2019-06-01 00:00:00'
+      OR planned_end IS NULL OR planned_end > TIMESTAMP '2019-11-01 00:00:00' THEN 'period'
+    WHEN visit_type IS NULL OR visit_type NOT IN ('ZR', 'MERCH') THEN 'type'
+    WHEN customer IS NULL THEN 'account' WHEN minutes IS NULL THEN 'duration'
+    WHEN minutes > 600 THEN 'over_600' WHEN minutes <= 0 THEN 'not_positive' ELSE 'counted' END AS outcome
+  FROM typed
+)
+SELECT o.outcome, count(r.outcome) AS rows, coalesce({minutes_sum('r.minutes')}, 0) AS minutes
+FROM (VALUES ('status'), ('source'), ('period'), ('type'), ('account'), ('duration'), ('over_600'),
+             ('not_positive'), ('counted')) o(outcome)
+LEFT JOIN outcomes r ON r.outcome = o.outcome GROUP BY o.outcome"""
+
 # Every query stated here, by job name.
 BY_JOB = {
     "channel_hours_rollup": CHANNEL_HOURS_ROLLUP_SQL,
@@ -702,4 +851,12 @@ BY_JOB = {
     "late_visit_rows": LATE_VISIT_ROWS_SQL,
     "long_visit_outliers": LONG_VISIT_OUTLIERS_SQL,
     "daily_class_summary": DAILY_CLASS_SUMMARY_SQL,
+    "peak_visits_in_progress": PEAK_VISITS_IN_PROGRESS_SQL,
+    "outlet_coverage_gaps": OUTLET_COVERAGE_GAPS_SQL,
+    "outlet_plan_fulfilment": OUTLET_PLAN_FULFILMENT_SQL,
+    "late_load_forecast": LATE_LOAD_FORECAST_SQL,
+    "outlet_id_recovery": OUTLET_ID_RECOVERY_SQL,
+    "visit_time_cube": VISIT_TIME_CUBE_SQL,
+    "outlet_time_for_volume": OUTLET_TIME_FOR_VOLUME_SQL,
+    "period_report_run": PERIOD_REPORT_RUN_SQL,
 }

@@ -80,6 +80,7 @@ RULE_TABLE_JOBS = {
     "unmatched_key_accounts",
     "planned_vs_actual_by_sub_channel",
     "standard_time_estimate",
+    "period_report_run",
 }
 
 
