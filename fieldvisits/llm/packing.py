@@ -21,18 +21,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from fieldvisits.llm.words import text_bytes, words
+
 TIERS = (512, 1024, 2048)
 STEP_TOKENS = 64 * 2048
 #: Tokens that a task gathers before it packs them.
 BLOCK_TOKENS = 16 * STEP_TOKENS
-#: Texts that are encoded together, and distinct words whose ids a task remembers.
-ENCODED_ROWS = 256
-CACHED_WORDS = 800_000
+#: Texts that are encoded together, and words whose ids a task remembers.
+ENCODED_ROWS = 1024
+CACHED_WORDS = 1_500_000
 _WIDTH = 4  # bytes of an id
 _LENGTH = attrgetter("length")
+#: A mark that the tokenizer splits off anyway.  In lower case U+0130 ends in an accent, which stays with the mark.
+_LAST_MARK = r"^((?s:.*)[^\P{L}\x{130}])[.,]$"
 
 
 class Piece(NamedTuple):
@@ -42,36 +47,84 @@ class Piece(NamedTuple):
     ids: bytes
 
 
-def _stem(part: str) -> tuple[str, str]:
-    """A part without what the tokenizer drops or splits off anyway: ASCII capitals, a last mark."""
-    if part.isascii():
-        part = part.lower()
-    return (part[:-1], part[-1]) if part[-1:] in (".", ",") and part[-2:-1].isalpha() else (part, "")
+def _picked(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``values`` one after the other, and the edges between them."""
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.repeat(starts - edges[:-1], lengths) + np.arange(edges[-1])], edges
+
+
+class Vocabulary(NamedTuple):
+    """Words by their hash; ``ids[edges[i]:edges[i + 1]]`` are the ids of word ``i``."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    edges: np.ndarray
+
+
+_NO_WORDS = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, "<u4"), np.zeros(1, np.int64))
 
 
 @lru_cache(maxsize=1)
-def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
+def encoder(model: str) -> Callable[[pa.Array], list[bytes]]:
     """A function from texts to little-endian 32-bit ids, for a tokenizer that ignores
     case, splits at blanks and parts letters from marks.
 
-    It encodes each distinct blank-separated part once and remembers the ids.
+    It encodes each distinct word once and remembers the ids; texts are put together from them as
+    arrays.  A text that may hold a special token is encoded as it is.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        missing = {part: _stem(part) for part in set().union(*parts) if part not in known}
-        stems = [x for x in {x for pair in missing.values() for x in pair} if x not in known]
-        for stem, found in zip(stems, tokenizer.encode_batch(stems, add_special_tokens=False)):
-            known[stem] = np.array(found.ids, "<u4").tobytes()
-        known.update([(part, known[stem] + known[mark]) for part, (stem, mark) in missing.items()])
-        return [b"".join(map(known.__getitem__, x)) for x in parts]
+    known = _NO_WORDS
+
+    def encode_words(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the edges between them."""
+        names = pc.ascii_lower(names)
+        stems = pc.replace_substring_regex(names, _LAST_MARK, r"\1").dictionary_encode()
+        found = tokenizer.encode_batch_fast([*stems.dictionary.to_pylist(), ".", ",", ""], add_special_tokens=False)
+        lists = [x.ids for x in found]
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids = np.fromiter(chain.from_iterable(lists), "<u4", int(lengths.sum()))
+        marked = pc.match_substring_regex(names, _LAST_MARK).to_numpy(zero_copy_only=False)
+        mark = np.where(marked, np.where(pc.ends_with(names, ".").to_numpy(zero_copy_only=False), -3, -2), -1) + len(lists)
+        parts = np.stack([stems.indices.to_numpy(), mark], axis=1).reshape(-1)
+        ids, edges = _picked(ids, (np.cumsum(lengths) - lengths)[parts], lengths[parts])
+        return ids, edges[::2]
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        nonlocal known
+        special = pc.match_substring(texts, "<|").fill_null(False)
+        plain = pc.if_else(special, "", texts)
+        found = words(plain)
+        coded = pa.array(found.hashes).dictionary_encode()
+        index, distinct = coded.indices.to_numpy(), coded.dictionary
+        if len(known.hashes) > CACHED_WORDS:
+            known = _NO_WORDS
+        slots = pc.index_in(distinct, value_set=pa.array(known.hashes)).fill_null(-1).to_numpy().copy()
+        fresh = np.flatnonzero(slots < 0)
+        if len(fresh):
+            first = np.zeros(len(distinct), np.int64)
+            first[index[::-1]] = np.arange(len(index))[::-1]
+            data, bounds = text_bytes(plain)
+            at = first[fresh]
+            home = bounds[np.searchsorted(found.offsets, at, "right") - 1]
+            letters, edges = _picked(data, home + found.starts[at], found.ends[at] - found.starts[at])
+            names = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(edges), pa.py_buffer(letters))
+            ids, edges = encode_words(names)
+            slots[fresh] = len(known.hashes) + np.arange(len(fresh))
+            known = Vocabulary(
+                np.concatenate([known.hashes, distinct.to_numpy()[fresh]]),
+                np.concatenate([known.ids, ids]),
+                np.concatenate([known.edges, known.edges[-1] + edges[1:]]),
+            )
+        lengths = np.diff(known.edges)
+        ids, edges = _picked(known.ids, known.edges[slots][index], lengths[slots][index])
+        bounds = edges[found.offsets].tolist()
+        out = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            out[i] = np.array(tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return out
 
     return encode
 
@@ -155,7 +208,7 @@ def pack_documents(
         waiting, tokens = [], 0
         for batch in batches:
             texts = batch["text"].fill_null("")
-            parts = (encode(texts.slice(i, ENCODED_ROWS).to_pylist()) for i in range(0, len(texts), ENCODED_ROWS))
+            parts = (encode(texts.slice(i, ENCODED_ROWS)) for i in range(0, len(texts), ENCODED_ROWS))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(parts)):
                 ids += end
                 length = len(ids) // _WIDTH
