@@ -131,7 +131,10 @@ def _roots(bands: Sequence[DataFrame]) -> DataFrame:
 
 
 def _proofs(bands: Sequence[DataFrame], above: DataFrame) -> DataFrame:
-    """(tree, place, row, proof) for every leaf of the lowest band; ``above`` (tree, proof) goes on from the trees' roots."""
+    """(row, subroot, proof, ...) for every leaf of the lowest band.
+
+    ``above`` (tree, subroot, proof) has each tree's root and the steps that go on from there.
+    """
 
     @F.arrow_udf("array<binary>")
     def steps(nodes: pa.Array, leaves: pa.Array, proof: pa.Array) -> pa.Array:
@@ -142,11 +145,11 @@ def _proofs(bands: Sequence[DataFrame], above: DataFrame) -> DataFrame:
     for band in reversed(bands):
         known = band.where("not full").join(above, "tree")
         if found is not None:
-            parents = found.select("tree", F.col("place").alias("block"), "proof")
+            parents = found.select("tree", F.col("place").alias("block"), "subroot", "proof")
             known = known.unionByName(band.where("full").join(parents, ["tree", "block"]))
         known = known.withColumn("proofs", steps("nodes", F.size("leaves"), "proof"))
         each = F.arrays_zip(F.col("leaves.place").alias("place"), F.col("leaves.row").alias("row"), F.col("proofs").alias("proof"))
-        found = known.select("tree", F.explode(each).alias("leaf")).select("tree", "leaf.*")
+        found = known.select("tree", "subroot", F.explode(each).alias("leaf")).select("tree", "subroot", "leaf.*")
     return found
 
 
@@ -174,11 +177,10 @@ def build_manifest(rows: DataFrame, digest: str, group: str, order: Sequence[str
     groups = numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("row"), F.col("root").alias("digest")), "tree", ["row"])
     upper = _bands(groups, block_height)
     root = _roots(upper).first()
-    start = upper[-1].where("not full").select("tree", F.lit(b"").alias("proof"))
-    above = _proofs(upper, start).select(F.col("row").alias("tree"), "proof")
-
-    found = _proofs(bands, checkpointed(above)).join(subroots.select("tree", F.lower(F.hex("root")).alias("subroot")), "tree")
-    return found.select("row.*", "subroot", F.lit(root and root["root"].hex()).cast("string").alias("root"), "proof")
+    start = upper[-1].where("not full").select("tree", _root().alias("subroot"), F.lit(b"").alias("proof"))
+    # Each group's root and its proof go to the few blocks of the group, not to its many rows.
+    above = _proofs(upper, start).select(F.col("row").alias("tree"), "proof").join(subroots.withColumnRenamed("root", "subroot"), "tree")
+    return _proofs(bands, checkpointed(above)).select("row.*", F.lower(F.hex("subroot")).alias("subroot"), F.lit(root and root["root"].hex()).cast("string").alias("root"), "proof")
 
 
 def _steps(proof: bytes) -> list[tuple[int, bytes]]:
