@@ -22,11 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldvisits.llm.components import checkpointed
 from fieldvisits.llm.ordering import group_name, numbered
+from fieldvisits.llm.words import slices
 
 BLANKS = " \t\n\x0b\f\r"
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
@@ -167,23 +169,25 @@ def _kept_messages(repairs: DataFrame) -> DataFrame:
     """
 
     def rows(batches):
-        for batch in batches:
-            for name, audit in zip(batch["name"].to_pylist(), batch["audit"].to_pylist()):
-                edits = np.frombuffer(audit.encode(), np.uint8)
-                inserted = edits == ord(INSERT)
-                place = np.cumsum(~inserted) - 1
-                stays = np.flatnonzero(edits != ord(DELETE))
-                # Questions and answers are pairs, so an odd number has a system message in front.
-                position = np.arange(len(stays))
-                answers = (position - len(stays) % 2) % 2 == 1
-                role = np.where(edits[stays] == ord(KEEP), None, np.where(answers, "assistant", "user"))
-                for at in range(0, len(stays), 1 << 16):
-                    part = slice(at, at + (1 << 16))
-                    yield pa.RecordBatch.from_pydict({
-                        "name": pa.array([name] * len(position[part]), pa.string()),
-                        "place": pa.array(place[stays[part]], pa.int64(), mask=inserted[stays[part]]),
-                        "position": pa.array(position[part]), "new_role": pa.array(role[part], pa.string()),
-                    })
+        for part in (part for batch in batches for part in slices(batch)):
+            audits = part["audit"].to_pylist()
+            lengths = np.array([len(x) for x in audits])
+            edits = np.frombuffer("".join(audits).encode(), np.uint8)
+            chat, starts = np.repeat(np.arange(len(audits)), lengths), np.cumsum(lengths) - lengths
+            inserted = edits == ord(INSERT)
+            read = np.concatenate([[0], np.cumsum(~inserted)])
+            place = read[1:] - 1 - read[starts][chat]
+            stays = np.flatnonzero(edits != ord(DELETE))
+            chat = chat[stays]
+            sizes = np.bincount(chat, minlength=len(audits))
+            position = np.arange(len(stays)) - (np.cumsum(sizes) - sizes)[chat]
+            # Questions and answers are pairs, so an odd number has a system message in front.
+            turn = pa.array(["user", "assistant"]).take(pa.array((position - sizes[chat] % 2) % 2))
+            kept = pa.array(edits[stays] == ord(KEEP))
+            yield pa.RecordBatch.from_pydict({
+                "name": part["name"].take(pa.array(chat)), "place": pa.array(place[stays], mask=inserted[stays]),
+                "position": pa.array(position), "new_role": pc.if_else(kept, None, turn),
+            })
 
     return repairs.select("name", "audit").mapInArrow(rows, "name string, place long, position long, new_role string")
 
