@@ -27,6 +27,9 @@ SLOTS = 1 << SLOT_BITS
 MOST_GRAMS = 200
 #: The good model and the cut use about this many labelled documents at most; the raw model uses all.
 LABELLED_ROWS = 20_000
+#: Log ratios are added as whole multiples of 1 / RATIO_STEPS, so that a sum does not depend on the
+#: other texts of its batch.
+RATIO_STEPS = 1 << 24
 #: Bars of the histograms that find the k-th largest key.
 BARS = 4096
 
@@ -74,7 +77,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
 def log_weight(docs: DataFrame, ratio: np.ndarray) -> Column:
     """The log importance weight of ``docs``' text column; null and empty texts have 0."""
-    table = docs.sparkSession.sparkContext.broadcast(ratio)
+    table = docs.sparkSession.sparkContext.broadcast(np.round(ratio * RATIO_STEPS).astype(np.int64))
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
@@ -82,8 +85,8 @@ def log_weight(docs: DataFrame, ratio: np.ndarray) -> Column:
         for start in range(0, len(texts), 1024):
             part = texts.slice(start, 1024)
             slots, bounds = _ngrams(part)
-            total, grams = np.diff(np.concatenate([[0.0], np.cumsum(table.value[slots])])[bounds]), np.diff(bounds)
-            out.append(total * MOST_GRAMS / (grams + MOST_GRAMS))
+            total, grams = np.diff(np.concatenate([[0], np.cumsum(table.value[slots])])[bounds]), np.diff(bounds)
+            out.append(total / RATIO_STEPS * MOST_GRAMS / (grams + MOST_GRAMS))
         return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
 
     return weigh(docs["text"])
