@@ -29,13 +29,12 @@ LOOK_ALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "l": "i",
 }
 _FOLD = str.maketrans(LOOK_ALIKES)
-_TERM = re.compile(r"[^\W_]{3,40}")
+_TERM = re.compile(r"[^\W_]{3,}")
 
 #: Ordinary phrases in which a term of the lexicon is harmless.
 ORDINARY_PHRASES = ("clown fish", "circus clown", "trash can", "trash bag", "trash collection", "pond scum")
 #: The lexicon and the score are fitted on at most this many labelled documents.
 TRAINING_ROWS = 20_000
-MOST_TERMS = 2_000
 #: Labelled documents that must hold a term, and how surely it must lean to toxic ones
 #: (standard errors of its log odds).
 LEAST_DOCUMENTS = 5
@@ -121,10 +120,8 @@ def fit(docs: DataFrame, labels: DataFrame, phrases: Sequence[str] = ORDINARY_PH
             .where(F.col("hit") + F.col("miss") >= LEAST_DOCUMENTS)
             .select("term", odds.alias("weight"), (odds / F.sqrt(1 / hit + 1 / miss)).alias("leaning"))
             .where(F.col("leaning") >= LEAST_LEANING)
-            .orderBy(F.desc("leaning"), "term")
-            .limit(MOST_TERMS)
         )
-        weights = {row["term"]: row["weight"] for row in found.collect()}  # at most MOST_TERMS rows
+        weights = {row["term"]: row["weight"] for row in found.collect()}  # terms of about most_rows documents at most
     model = Model(weights, (0.0, 0.0, 0.0), tuple(phrases))
     scores = _measured(rows, model, "toxic", "int").collect()  # about most_rows rows of numbers at most
     if not scores:
