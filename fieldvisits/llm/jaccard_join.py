@@ -220,7 +220,9 @@ def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs:
                 group = np.repeat(sums.view(_SIGNED), np.diff(np.append(starts, len(keys))))
                 # Place and hub belong to a single list, so they rule out no pair of the joint one.
                 new = {"shingle": pa.array(group), "place": pa.array(np.zeros(len(keys), np.int32)), "hub": node}
-                yield pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in batch.schema.names], batch.schema.names)
+                joint = pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in batch.schema.names], batch.schema.names)
+                for part in slices(joint, 1 << 20):  # few enough for ordinary binary columns
+                    yield part.set_column(part.schema.get_field_index("sketch"), "sketch", part["sketch"].cast(pa.binary()))
 
     def compare(batches):
         seen: set[tuple[int, int]] = set()

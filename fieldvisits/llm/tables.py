@@ -39,6 +39,19 @@ def likely_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return found.select(*rows.columns)
 
 
+#: Bytes that an ordinary binary column of one batch can hold.
+BINARY_BYTES = (1 << 31) - 1
+
+
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows of ``parts`` as one batch.  Binary columns too large for that get 64-bit offsets."""
+    rows = pa.Table.from_batches(parts)
+    if rows.nbytes > BINARY_BYTES:
+        rows = rows.cast(pa.schema([f.with_type(pa.large_binary()) if pa.types.is_binary(f.type) else f for f in rows.schema]))
+    (batch,) = rows.combine_chunks().to_batches() or [parts[0]]
+    return batch
+
+
 def key_runs(batches, key: str) -> Iterator[pa.RecordBatch]:
     """Batches cut so that no run of equal keys is split between two of them."""
     held: list[pa.RecordBatch] = []
@@ -48,8 +61,8 @@ def key_runs(batches, key: str) -> Iterator[pa.RecordBatch]:
         keys = batch[key].to_numpy(zero_copy_only=False)
         cut = int(np.searchsorted(keys, keys[-1], "left"))
         if cut or (held and held[-1][key][-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()[0]
+            yield _joined([*held, batch.slice(0, cut)])
             held = []
         held.append(batch.slice(cut))
     if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        yield _joined(held)
