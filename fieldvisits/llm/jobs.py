@@ -16,9 +16,10 @@ from fieldvisits.llm.packing import pack_documents
 from fieldvisits.llm.passages import shared_passages
 from fieldvisits.llm.pii import find_personal_data
 from fieldvisits.llm.quality import resample
-from fieldvisits.llm.secret_scan import document_findings, scan_new_blobs
+from fieldvisits.llm.secret_scan import document_findings, update_ledger
 from fieldvisits.llm.tables import table
 from fieldvisits.llm.top_k import nearest
+from fieldvisits.session import shared_folder
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,15 +46,17 @@ def _span_summary(kinds: Sequence[str]) -> list[Column]:
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, each distinct content scanned once."""
+    """Secrets in every document.  The ledger in the shared folder remembers scanned contents for later runs."""
     docs = table(spark, folder, "documents")
-    return document_findings(docs, scan_new_blobs(docs)).select("doc_id", *_span_summary(["assign", "access", "hex"]))
+    ledger = update_ledger(docs, f"{shared_folder(spark)}/fieldvisits/secret_ledger")
+    return document_findings(docs, ledger).select("doc_id", *_span_summary(["assign", "access", "hex"]))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document."""
+    """Personal data in every document; ``scores`` says how sure each span is."""
     found = find_personal_data(table(spark, folder, "documents"))
-    return found.select("doc_id", *_span_summary(["email", "ip", "card", "phone"]))
+    scores = F.transform("findings", lambda s: F.round(s["score"], 2).cast("string"))
+    return found.select("doc_id", *_span_summary(["email", "ip", "card", "phone"]), F.array_join(scores, ",").alias("scores"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

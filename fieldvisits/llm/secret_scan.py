@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldvisits.llm.text import text_or_empty
@@ -37,6 +38,7 @@ RULES = (
     Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
 )
 SPANS = "array<struct<start:bigint,end:bigint>>"
+LEDGER = f"blob string, kind string, version int, spans {SPANS}"
 
 
 def match_spans(text: Column, rule: Rule) -> Column:
@@ -83,6 +85,27 @@ def scan_new_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules: Sequ
     return blobs.select("blob", F.explode(F.array_compact(F.array(*scans))).alias("scan")).select("blob", "scan.*")
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger stored at ``path``, empty if there is none yet."""
+    try:
+        return spark.read.schema(LEDGER).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LEDGER)
+
+
+def update_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Scan the contents of ``docs`` that the ledger at ``path`` does not know, append what
+    was found, and return the whole ledger.
+
+    Two runs at once may both scan a content; that repeats its rows, not its findings.
+    """
+    spark = docs.sparkSession
+    scan_new_blobs(docs, read_ledger(spark, path), rules).write.mode("append").parquet(path)
+    return read_ledger(spark, path)
+
+
 def blob_id() -> Column:
     return F.sha2(text_or_empty().cast("binary"), 256)
 
@@ -96,7 +119,7 @@ def document_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]
     rank = reduce(lambda out, x: F.when((F.col("kind") == x[1].kind) & (F.col("version") == x[1].version), x[0]).otherwise(out), enumerate(rules), F.lit(None))
     found = ledger.where(F.size("spans") > 0).withColumn("rank", rank).where("rank is not null")
     found = found.groupBy("blob").agg(
-        F.array_sort(F.flatten(F.collect_list(F.expr("transform(spans, s -> struct(s.start, rank, s.end, kind))")))).alias("found")
+        F.array_sort(F.flatten(F.collect_set(F.expr("transform(spans, s -> struct(s.start, rank, s.end, kind))")))).alias("found")
     )
     findings = F.expr("transform(coalesce(found, array()), f -> struct(f.kind as kind, f.start as start, f.end as end))")
     return docs.select("doc_id", blob_id().alias("blob")).join(found, "blob", "left").select("doc_id", findings.alias("findings"))
