@@ -45,27 +45,27 @@ def smallest_in_bins(hashes: np.ndarray) -> np.ndarray:
     return values
 
 
-def _packed(values: np.ndarray) -> str:
-    """The lowest BITS bits of each value as hex digits."""
+def _packed(values: np.ndarray) -> bytes:
+    """The lowest BITS bits of each value."""
     bits = (values[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)
-    return np.packbits(bits.astype(np.uint8)).tobytes().hex()
+    return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text column: BINS * BITS / 4 hex digits, or '' for a text without words.
+    """The fingerprint of a text column: BINS * BITS / 8 bytes, or none for a text without words.
 
     Null counts as empty.  A text with fewer than SHINGLE_WORDS words has its whole word
     sequence as its one shingle.  A-Z count as a-z.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def make(texts: pa.Array) -> pa.Array:
         out = []
         for start in range(0, len(texts), _ROWS):
             found, bounds = shingles(words(texts.slice(start, _ROWS)), SHINGLE_WORDS)
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                out.append(_packed(smallest_in_bins(found[low:high])) if high > low else "")
-        return pa.array(out, pa.string())
+                out.append(_packed(smallest_in_bins(found[low:high])) if high > low else b"")
+        return pa.array(out, pa.binary())
 
     return make(text)
 
@@ -80,11 +80,11 @@ def likeness(one: Column, other: Column) -> Column:
     @F.arrow_udf("double")
     def compare(x: pa.Array, y: pa.Array) -> pa.Array:
         out = np.zeros(len(x))
-        sides = [np.array(side.fill_null("").to_pylist(), object) for side in (x, y)]
+        sides = [np.array(side.fill_null(b"").to_pylist(), object) for side in (x, y)]
         equal = (sides[0] == sides[1]).astype(bool)
-        both = np.flatnonzero((sides[0] != "") & (sides[1] != "") & ~equal)
+        both = np.flatnonzero((sides[0] != b"") & (sides[1] != b"") & ~equal)
         if len(both):
-            bits = [np.unpackbits(np.frombuffer(bytes.fromhex("".join(side[both])), np.uint8)).reshape(-1, BINS, BITS) for side in sides]
+            bits = [np.unpackbits(np.frombuffer(b"".join(side[both]), np.uint8)).reshape(-1, BINS, BITS) for side in sides]
             same = (bits[0] == bits[1]).all(axis=2).mean(axis=1)
             out[both] = np.clip((same - chance) / (1 - chance), 0.0, 1.0)
         out[equal] = 1.0

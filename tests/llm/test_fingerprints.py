@@ -35,10 +35,10 @@ def test_likeness_is_near_the_exact_similarity(spark):
 def test_odd_texts(spark):
     texts = [None, "", " \n", "one", "One", "one two", "w " * 200_000, "same words here and there", "SAME\twords here and  there"]
     docs = spark.createDataFrame([(i, t, None, "old") for i, t in enumerate(texts)], SCHEMA)
-    found = [row["fingerprint"] for row in fingerprints.fingerprint_documents(docs).orderBy("doc_id").collect()]
-    assert found[0] == found[1] == found[2] == "" and found[3] == found[4] and found[7] == found[8]
-    assert len(set(found)) == 5 and {len(x) for x in found[3:]} == {fingerprints.BINS * fingerprints.BITS // 4}
-    pairs = spark.createDataFrame([("", ""), (found[3], ""), (found[3], found[3]), (None, found[3])], "x string, y string")
+    found = [bytes(row["fingerprint"]) for row in fingerprints.fingerprint_documents(docs).orderBy("doc_id").collect()]
+    assert found[0] == found[1] == found[2] == b"" and found[3] == found[4] and found[7] == found[8]
+    assert len(set(found)) == 5 and {len(x) for x in found[3:]} == {fingerprints.BINS * fingerprints.BITS // 8}
+    pairs = spark.createDataFrame([(b"", b""), (found[3], b""), (found[3], found[3]), (None, found[3])], "x binary, y binary")
     assert [r[0] for r in pairs.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()] == [1.0, 0.0, 1.0, 0.0]
     assert fingerprints.fingerprint_documents(docs.limit(0)).count() == 0
 
