@@ -565,30 +565,13 @@ def standard_time_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return null_safe_join(per_channel, standard, "sub_channel", "left")
 
 
-def _core_enriched(t: VisitTables) -> DataFrame:
-    d = F.col("minutes")
-    return _enriched(t).where(
-        F.col("customer").isNotNull() & (d > 0) & (d <= schemas.MAX_VISIT_MINUTES)
-    )
-
-
 def duration_percentiles_by_sub_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median and 90th percentile of visit minutes per
-    sub-channel, from a mergeable quantile sketch (rank error about 1/10000
-    of the group)."""
+    """Median and 90th percentile of visit minutes per sub-channel: the smallest duration
+    that half, or nine tenths, of the visits do not exceed."""
     t = load_tables(spark, folder)
-    q = F.percentile_approx("minutes", [0.5, 0.9], 10000)
-    return (
-        _core_enriched(t)
-        .groupBy("sub_channel")
-        .agg(F.count(F.lit(1)).alias("visits"), q.alias("__q"))
-        .select(
-            "sub_channel",
-            "visits",
-            F.col("__q")[0].alias("p50_minutes"),
-            F.col("__q")[1].alias("p90_minutes"),
-        )
-    )
+    d = F.col("minutes")
+    core = _selected(t).where(F.col("customer").isNotNull() & (d > 0) & (d <= schemas.MAX_VISIT_MINUTES))
+    return comparisons.duration_percentiles(core, t.outlets)
 
 
 def override_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -719,6 +702,21 @@ def distinct_outlets_per_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def outlets_reached_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """For each week and each month of the report period, about how many outlets were visited.
+
+    One sketch per day is stored; any period is answered from the sketches of its days."""
+    path = run_folder(spark, "daily_outlet_sketches")
+    activity.daily_outlet_sketches(_selected(load_tables(spark, folder))).write.parquet(path)
+    first, last = (F.lit(day) for day in PERIOD_DAYS)
+    each = lambda unit: F.transform(
+        F.sequence(F.date_trunc(unit, first).cast("date"), last, F.expr(f"interval 1 {unit}")),
+        lambda day: F.struct(F.greatest(day, first).alias("first_day"), F.least(F.date_sub((day + F.expr(f"interval 1 {unit}")).cast("date"), 1), last).alias("last_day")),
+    )
+    periods = spark.range(1).select(F.inline(F.array_union(each("week"), each("month"))))
+    return activity.outlets_reached(spark.read.parquet(path), periods)
+
+
 def unknown_outlet_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Selected outlet ids that the master does not know."""
     t = load_tables(spark, folder)

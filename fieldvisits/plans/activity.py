@@ -105,3 +105,23 @@ def plan_fulfilment(
         count_where(F.col("status") == "OPEN").alias("open_visits"),
         F.try_divide(F.sum("delay"), F.count("delay") * MICROS_PER_MINUTE).alias("start_delay_minutes"),
     )
+
+
+#: Sketches of 2**12 registers: the estimates are within about 2% of the true number.
+SKETCH_BITS = 12
+
+
+def daily_outlet_sketches(selected: DataFrame) -> DataFrame:
+    """(visit_date, outlets): per day, a small sketch of which outlets were visited."""
+    known = selected.where(F.col("customer").isNotNull() & F.col("visit_date").isNotNull())
+    return known.groupBy("visit_date").agg(F.hll_sketch_agg("customer", SKETCH_BITS).alias("outlets"))
+
+
+def outlets_reached(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """``periods`` (first_day, last_day) with about how many outlets were visited in each, 0 if none.
+
+    Sketches of days are merged, so an outlet counts once in a period however often it was visited.
+    """
+    days = periods.withColumn("visit_date", F.explode(F.sequence("first_day", "last_day")))
+    merged = days.join(sketches, "visit_date", "left").groupBy("first_day", "last_day").agg(F.hll_union_agg("outlets").alias("outlets"))
+    return merged.select("first_day", "last_day", F.coalesce(F.hll_sketch_estimate("outlets"), F.lit(0)).alias("outlets"))

@@ -3,13 +3,13 @@ against what outlets of the same kind and volume take."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import minutes_to_micros
 from ..functions.parsing import MICROS_PER_MINUTE
 from ..operators import null_safe_join
-from .visits import with_attribute_sets
+from .visits import enrich_visits, with_attribute_sets
 
 LEVELS = {"key_account": "all_key_accounts", "location": "all_locations", "class": "all_classes"}
 
@@ -32,6 +32,23 @@ def visit_time_cube(distinct: DataFrame, outlets: DataFrame) -> DataFrame:
     return sums.select(*LEVELS, *LEVELS.values(), "visits", "minutes")
 
 
+def duration_percentiles(visits: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Per sub-channel, the number of ``visits`` and their median and 90th percentile minutes.
+
+    Visits are counted per outlet and duration before the master is joined, and per sub-channel
+    and duration before they are put in order, so no task orders single visits.
+    """
+    per_outlet = visits.groupBy("customer", "minutes").agg(F.count(F.lit(1)).alias("visits"))
+    counts = enrich_visits(per_outlet, outlets).groupBy("sub_channel", "minutes").agg(F.sum("visits").alias("visits"))
+    kind = Window.partitionBy("sub_channel")
+    up_to = F.sum("visits").over(kind.orderBy("minutes"))
+    ranked = counts.withColumns({"up_to": up_to, "total": F.sum("visits").over(kind)})
+    reaching = lambda share: F.min(F.when(F.col("up_to") >= F.col("total") * share, F.col("minutes")))
+    return ranked.groupBy("sub_channel").agg(
+        F.sum("visits").alias("visits"), reaching(0.5).alias("p50_minutes"), reaching(0.9).alias("p90_minutes")
+    )
+
+
 LEAST_VOLUMES = 3
 
 

@@ -83,3 +83,34 @@ def test_outcomes_of_the_worked_case(spark):
     found = period_run.visit_outcomes(log).collect()
     assert [r["outcome"] for r in sorted(found, key=lambda r: period_run.OUTCOMES.index(r["outcome"]))] == list(period_run.OUTCOMES)
     assert sum(r["rows"] for r in found) == log.count()
+
+
+def core_minutes(spark, folder):
+    """(sub_channel, minutes) of every visit that the percentiles cover."""
+    rows = jobs.enrich_visits(spark, folder).where("customer is not null and minutes > 0 and minutes <= 600")
+    return rows.select("sub_channel", "minutes").collect()
+
+
+def test_duration_percentiles_rank_within_one_percent(spark, data_dir):
+    groups = {}
+    for kind, minutes in core_minutes(spark, f"{data_dir}/sf0.01"):
+        groups.setdefault(kind, []).append(minutes)
+    found = jobs.duration_percentiles_by_sub_channel(spark, f"{data_dir}/sf0.01").collect()
+    assert {r["sub_channel"]: r["visits"] for r in found} == {kind: len(x) for kind, x in groups.items()}
+    for r in found:
+        x = groups[r["sub_channel"]]
+        for share, value in ((0.5, r["p50_minutes"]), (0.9, r["p90_minutes"])):
+            assert value in x and sum(d < value for d in x) < share * len(x) <= sum(d <= value for d in x)
+
+
+def test_approximate_outlet_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    seen = jobs.select_visits(spark, folder).where("customer is not null and visit_date is not null")
+    pairs = {tuple(r) for r in seen.select("visit_date", "customer").distinct().collect()}
+    exact = lambda first, last: len({c for day, c in pairs if first <= day <= last})
+    for r in jobs.distinct_outlets_per_day(spark, folder).collect():
+        assert abs(r["outlets"] - exact(r["visit_date"], r["visit_date"])) <= 0.05 * r["outlets"]
+    periods = jobs.outlets_reached_by_period(spark, folder).collect()
+    assert len(periods) == 23 + 5 and min(r["first_day"] for r in periods) == dt.date(2019, 6, 1)
+    for r in periods:
+        assert abs(r["outlets"] - exact(r["first_day"], r["last_day"])) <= 0.05 * r["outlets"]
