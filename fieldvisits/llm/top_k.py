@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, in three phases with one safe cutoff per query.
 
-Each task of the vector table first reports only its k best scores per query.  The k-th
-best of all these is a cutoff that no true result lies below.  Sent back to every task, it
-lets through little more than the results, whose order is then settled exactly.
+Each task of the vector table scores its vectors once and keeps a list of its k best per
+query.  The k-th best score of all lists is a cutoff that no true result lies below.  Sent
+back to the lists, it lets through little more than the results, whose order and ties are
+then settled exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldvisits.llm.components import checkpointed
+
 #: Bytes of query vectors that are sent to every task at once; more queries take more passes.
 QUERY_BYTES = 64 << 20
 #: Queries scored at once against a block of vectors, and rows of such a block.
@@ -52,6 +55,31 @@ def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ rows.astype(np.int64).T
 
 
+def _better(best: np.ndarray, scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """``best`` (scores and ids, a row per query) after rows ``own`` with these ``scores``.
+
+    Each row holds its query's best entries in order; of equal scores the smaller id is first.
+    """
+    k = best.shape[2]
+    least = best[0, :, -1:]
+    if scores.shape[1] > k and (least == _NONE).any():
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k, None])
+    query, row = np.nonzero((scores >= least) & (scores != _NONE))
+    if not len(query):
+        return best
+    held, place = np.nonzero(best[0] != _NONE)
+    query = np.concatenate([held, query])
+    score = np.concatenate([best[0, held, place], scores[query[len(held) :], row]])
+    ids = np.concatenate([best[1, held, place], own[row]])
+    order = np.lexsort((ids, -score, query))
+    query = query[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    top = rank < k
+    out = np.full_like(best, _NONE)
+    out[:, query[top], rank[top]] = score[order[top]], ids[order[top]]
+    return out
+
+
 def _pass(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     table = queries.toArrow()  # about QUERY_BYTES at most
     found, usable = to_matrix(table["embedding"].combine_chunks()) if table.num_rows else (np.zeros((0, 0)), np.zeros(0, bool))
@@ -59,26 +87,23 @@ def _pass(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     sc = vectors.sparkSession.sparkContext
     sent = sc.broadcast((ids, found))
 
-    def scored(batches):
-        """(first query, ids of rows, scores) of blocks; a query's own row scores nothing."""
+    def local_lists(batches):
+        """This task's k best scores and their vectors, for each block of queries."""
         ids, found = sent.value
+        best = np.full((2, len(ids), k), _NONE)
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
                 rows, usable = to_matrix(part["embedding"], found.shape[1])
                 own = part["vec_id"].to_numpy(zero_copy_only=False)[usable].astype(np.int64)
                 for low in range(0, len(ids), QUERY_ROWS):
-                    scores = inner_products(found[low : low + QUERY_ROWS], rows)
-                    scores[ids[low : low + QUERY_ROWS, None] == own] = _NONE
-                    yield low, own, scores
-
-    def best_scores(batches):
-        best = np.full((len(sent.value[0]), k), _NONE)
-        for low, _, scores in scored(batches):
-            both = np.concatenate([best[low : low + QUERY_ROWS], scores], axis=1)
-            best[low : low + QUERY_ROWS] = np.partition(both, -k, axis=1)[:, -k:]
-        for low in range(0, len(best), QUERY_ROWS):
-            yield pa.RecordBatch.from_pydict({"low": [low], "scores": [best[low : low + QUERY_ROWS].tobytes()]})
+                    block = slice(low, low + QUERY_ROWS)
+                    scores = inner_products(found[block], rows)
+                    scores[ids[block, None] == own] = _NONE
+                    best[:, block] = _better(best[:, block], scores, own)
+        for low in range(0, len(ids), QUERY_ROWS):
+            scores, rows = best[:, low : low + QUERY_ROWS]
+            yield pa.RecordBatch.from_pydict({"low": [low], "scores": [scores.tobytes()], "vectors": [rows.tobytes()]})
 
     def merge(batches):
         best: dict[int, np.ndarray] = {}
@@ -89,24 +114,21 @@ def _pass(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for low, rows in best.items():
             yield pa.RecordBatch.from_pydict({"low": [low], "scores": [rows.min(axis=1).tobytes()]})
 
-    lists = "low long, scores binary"
+    lists = checkpointed(vectors.mapInArrow(local_lists, "low long, scores binary, vectors binary"))
     cutoff = np.full(len(ids), _NONE)
-    for row in vectors.mapInArrow(best_scores, lists).repartition("low").mapInArrow(merge, lists).collect():
+    for row in lists.select("low", "scores").repartition("low").mapInArrow(merge, "low long, scores binary").collect():
         cutoff[row["low"] : row["low"] + QUERY_ROWS] = np.frombuffer(row["scores"], np.int64)  # one number per query
     cutoffs = sc.broadcast(cutoff)
 
     def reach(batches):
-        held = np.zeros((3, 0), np.int64)
-        for low, own, scores in scored(batches):
-            query, row = np.nonzero((scores >= cutoffs.value[low : low + QUERY_ROWS, None]) & (scores != _NONE))
-            held = np.concatenate([held, [query + low, own[row], scores[query, row]]], axis=1)
-            # of equal scores at the cutoff only the k smallest ids can be results
-            held = held[:, np.lexsort((held[1], -held[2], held[0]))]
-            first = np.searchsorted(held[0], held[0], "left")
-            held = held[:, np.arange(held.shape[1]) - first < k]
-        yield pa.RecordBatch.from_arrays([pa.array(sent.value[0][held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"])
-
-    return vectors.mapInArrow(reach, "query_id long, vec_id long, score long")
+        for batch in batches:
+            for low, *entries in zip(batch["low"].to_pylist(), batch["scores"], batch["vectors"]):
+                scores, rows = (np.frombuffer(x.as_buffer(), np.int64).reshape(-1, k) for x in entries)
+                at = np.nonzero((scores >= cutoffs.value[low : low + QUERY_ROWS, None]) & (scores != _NONE))
+                columns = sent.value[0][low + at[0]], rows[at], scores[at]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
+
+    return lists.mapInArrow(reach, "query_id long, vec_id long, score long")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
