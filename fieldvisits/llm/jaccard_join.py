@@ -17,11 +17,15 @@ binary search in the long ones.
   either was verified or joins nodes that are already connected.
 * Each node has a sketch of fixed size that bounds how much it can share with
   another.  Whole sets are gathered only for pairs that this bound lets link.
+* Sets travel as the upper halves of their shingle hashes.  Links so close to the
+  threshold that equal halves of different shingles may have made them are compared
+  again with whole hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,7 @@ COUNT_SLOTS = 1 << 20
 REMEMBERED_PAIRS = 1_000_000
 SKETCH_BITS = 512
 _SIGNED = np.int64
+_LINKS = "a long, b long, sure boolean"
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], list[int | None]]:
@@ -196,8 +201,8 @@ def _open_pairs(batch: pa.RecordBatch, part: np.ndarray, percent: int) -> Iterat
                 yield at, later
 
 
-def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) inside the lists between nodes that are not yet connected.
+def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int, bits: int) -> DataFrame:
+    """Links (a, b, sure) inside the lists between nodes that are not yet connected.
 
     First the sketches of the entries concerned are brought to their lists, then the sets of
     the few that remain.  They are compared there, so no pair that fails is ever a row.
@@ -228,7 +233,7 @@ def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs:
         seen: set[tuple[int, int]] = set()
         for batch in key_runs(batches, "shingle"):
             nodes, part = batch["node"].to_pylist(), batch["component"].to_numpy().copy()
-            members = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["members"]]
+            members = [_read_members(x, bits) for x in batch["members"]]
             links = []
             for at, others in _open_pairs(batch, part, percent):
                 for other in others.tolist():
@@ -238,11 +243,12 @@ def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs:
                     if len(seen) >= REMEMBERED_PAIRS:
                         seen.clear()
                     seen.add(pair)
-                    if _alike(members[at], members[other], percent):
-                        links.append(pair)
+                    excess = _excess(members[at], members[other], percent)
+                    if excess >= 0:
+                        links.append((*pair, excess >= _by_chance(members[at], members[other], bits)))
                         part[part == part[other]] = part[at]
             if links:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*links)], ["a", "b", "sure"])
 
     order = ("shingle", "size", "node")
     known = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -251,31 +257,45 @@ def _open_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, docs:
     entries = checkpointed(entries).join(nodes.select("node", "sketch"), "node")
     entries = entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(regroup, entries.schema)
     entries = checkpointed(entries.distinct())
-    entries = entries.join(_members(docs, nodes, entries.select("node"), size), "node")
-    return checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
+    entries = entries.join(_members(docs, nodes, entries.select("node"), size, bits), "node")
+    return checkpointed(entries.repartition("shingle").sortWithinPartitions(*order).mapInArrow(compare, _LINKS))
 
 
-def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether two ordered sets are similar enough, by binary search of the smaller in the larger."""
+def _excess(x: np.ndarray, y: np.ndarray, percent: int) -> int:
+    """How many more members two ordered sets share than they need to link (negative: too few).
+
+    Found by binary search of the smaller in the larger.
+    """
     x, y = (x, y) if len(x) <= len(y) else (y, x)
     shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-    return shared * 100 >= percent * (len(x) + len(y) - shared)
+    return shared - _pair_overlap(len(x) + len(y), percent)
+
+
+def _by_chance(x: np.ndarray, y: np.ndarray, bits: int) -> float:
+    """More members than two sets of different shingles have in common when only ``bits`` are compared."""
+    if bits == 64:
+        return 0
+    expected = len(x) * len(y) / 2.0**bits
+    return 2 * expected + 12 / max(1.0, -log10(expected))
+
 
+def _read_members(members: pa.Scalar, bits: int) -> np.ndarray:
+    return np.frombuffer(members.as_buffer(), np.uint64 if bits > 32 else np.uint32)
 
-def _members(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+
+def _members(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int, bits: int) -> DataFrame:
     """(node, members): the whole shingle sets of the ``wanted`` nodes, read from one document each.
 
-    Members are the upper halves of the shingle hashes, in order.  Two texts of a thousand
-    words share one of these by accident in about one of 4,000 comparisons, which matters
-    only when they are a single shingle short of linking.
+    Members are the upper ``bits`` of the shingle hashes, in order.
     """
+    kind = np.uint64 if bits > 32 else np.uint32
 
     def members(batches):
         for batch in batches:
             for part in slices(batch):
                 sets, nodes = _sets(part, size)
                 own = pa.array([x == y for x, y in zip(nodes, part["node"].to_pylist())], pa.bool_())
-                rows = pa.RecordBatch.from_pydict({"node": part["node"], "members": pa.array([(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary())})
+                rows = pa.RecordBatch.from_pydict({"node": part["node"], "members": pa.array([(x >> np.uint64(64 - bits)).astype(kind).tobytes() for x in sets], pa.binary())})
                 yield rows.filter(own)  # a repeated doc_id also brings the texts of its other rows
 
     keys = checkpointed(nodes.select("node", "doc_id").join(wanted.distinct(), "node", "left_semi"))
@@ -297,20 +317,30 @@ def _fitting(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return checkpointed(sides.mapInArrow(fitting, "a long, b long"))
 
 
-def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _probe(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int, bits: int) -> DataFrame:
+    """(a, b, sure): the pairs (a, b) whose whole shingle sets are similar enough."""
 
     def overlap(batches):
         for batch in batches:
-            sides = ([np.frombuffer(x.as_buffer(), np.uint32) for x in batch[side]] for side in ("x", "y"))
-            keep = [_alike(x, y, percent) for x, y in zip(*sides)]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            sides = [[_read_members(x, bits) for x in batch[side]] for side in ("x", "y")]
+            excess = np.array([_excess(x, y, percent) for x, y in zip(*sides)], np.int64)
+            sure = excess >= np.array([_by_chance(x, y, bits) for x, y in zip(*sides)])
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(sure)], ["a", "b", "sure"]).filter(pa.array(excess >= 0))
 
+    sets = _members(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")), size, bits)
     sides = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return checkpointed(sides.select("a", "b", "x", "y").mapInArrow(overlap, "a long, b long"))
+    return checkpointed(sides.select("a", "b", "x", "y").mapInArrow(overlap, _LINKS))
+
 
+def _touched(lists: DataFrame, links: DataFrame, wrong: DataFrame) -> DataFrame:
+    """The lists with a node that ``links``, some of them ``wrong``, connect to one of a wrong link."""
+    members = checkpointed(connected_components(links))
+    groups = members.join(wrong.select(F.col("a").alias("node")), "node", "left_semi").select("component").distinct()
+    nodes = members.join(groups, "component", "left_semi").select("node")
+    return lists.join(lists.join(nodes, "node", "left_semi").select("shingle").distinct(), "shingle", "left_semi")
 
-def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+
+def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5, first_bits: int = 32) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
     Two documents link when their sets of distinct shingles have a Jaccard
@@ -320,6 +350,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     one shingle.  Null, empty and blank texts have no shingle, link with nothing
     and form a component each.  Rows that repeat a doc_id are each returned.
     Other columns are ignored.
+
+    ``first_bits`` (at most 32) of each shingle's hash are compared at first, and all 64
+    where these leave a doubt; it changes the work, not the result.
     """
     docs = docs.select("doc_id", "text")
 
@@ -343,9 +376,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     met = lists.where("hub <> node")
     tried = met.where("near").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     tried = _fitting(tried.distinct(), nodes, percent)
-    sets = _members(docs, nodes, tried.select(F.explode(F.array("a", "b")).alias("node")), shingle_words)
-    links = _probe(tried, sets, percent)
-    links = links.union(_open_links(lists, connected_components(links), nodes, docs, shingle_words, percent))
+    whole = (nodes, docs, shingle_words, percent, 64)
+
+    def checked(links: DataFrame) -> DataFrame:
+        sure = links.where("sure").select("a", "b")
+        return sure.union(_probe(links.where("not sure").select("a", "b").distinct(), *whole).select("a", "b"))
+
+    links = checked(_probe(tried, nodes, docs, shingle_words, percent, first_bits))
+    found = _open_links(lists, connected_components(links), nodes, docs, shingle_words, percent, first_bits)
+    right = checked(found)
+    wrong = checkpointed(found.where("not sure").select("a", "b").subtract(right))
+    if not wrong.isEmpty():  # nodes that a wrong link connected were not compared with each other
+        again = _touched(lists, links.union(found.select("a", "b")), wrong)
+        right = right.union(_open_links(again, connected_components(links.union(right)), *whole).select("a", "b"))
+    links = links.union(right)
     members = connected_components(links)
     smallest = nodes.select("node", "doc_id").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     group = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -65,6 +65,17 @@ def test_equals_all_pairs(spark):
         assert run(spark, rows, percent=percent, shingle_words=size) == all_pairs(rows, percent, size)
 
 
+def test_equal_parts_of_different_hashes_link_nothing(spark):
+    rng = random.Random(29)
+    base = [f"w{i}" for i in range(300)]
+    edited = [[f"{k}x{i}" if rng.random() < share else w for i, w in enumerate(base)] for k, share in enumerate([0.02, 0.03, 0.04, 0.05] * 8)]
+    rows = list(enumerate(" ".join(x) for x in edited))
+    want = all_pairs(rows, 70, 4)
+    assert 1 < len({group for *_, group in want}) < len(rows)
+    for bits in (12, 16, 32):
+        assert run(spark, rows, percent=70, shingle_words=4, first_bits=bits) == want
+
+
 def test_empty_table_and_repeated_ids(spark):
     assert run(spark, []) == []
     long = " ".join(map(str, range(100)))
