@@ -47,9 +47,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     epochs = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     taken = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(epochs).alias("mixed_epochs"))
-    rows = docs.join(taken.where("mixed_epochs > 0"), docs["doc_id"].eqNullSafe(taken["mixed_id"]))
-    repeats = F.explode(F.sequence(F.lit(1), F.col("mixed_epochs")))
-    return rows.select(*(docs[c] for c in docs.columns), repeats.alias("mixed_epoch")).drop("mixed_epoch")
+    taken = taken.where("mixed_epochs > 0")
+    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"]))
+    whole = F.struct(*(docs[c] for c in docs.columns))
+    return rows.select(F.explode(F.array_repeat(whole, taken["mixed_epochs"])).alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
