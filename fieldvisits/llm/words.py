@@ -138,6 +138,15 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), bounds
 
 
+def runs(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` values; equal runs have equal hashes, wherever they are."""
+    count = max(0, len(values) - size + 1)
+    power, inverse = _powers(max(SEGMENT_BYTES, 1 << len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=sums[1:])
+    return mix((sums[size : size + count] - sums[:count]) * inverse[:count], 10)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles in ascending order, and each text's offsets."""
     found, bounds = shingles(words(texts), size)
