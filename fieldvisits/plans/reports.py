@@ -133,7 +133,7 @@ def outlet_report_totals(
     master rows and the set of planned visit lengths.
 
     Both sets are bounded by the master and rule tables, not by the number of
-    visits, so the aggregation also serves as streaming state per outlet.
+    visits.
     """
     return planned.groupBy(*keys).agg(
         *_outlet_aggregates(),
@@ -256,10 +256,12 @@ def _time_share_values(m_us: Column, x_us: Column, z_us: Column) -> dict[str, Co
     }
 
 
-def time_share_parts(distinct_visits: DataFrame) -> DataFrame:
-    """Per outlet and attribute set: microseconds and null durations of each
-    class (a partial aggregation that later merges add up)."""
-    return distinct_visits.groupBy("customer", *VISIT_ATTRIBUTES).agg(*_class_parts())
+def time_share_parts(
+    distinct_visits: DataFrame, keys: Sequence[str] = ("customer", *VISIT_ATTRIBUTES)
+) -> DataFrame:
+    """Per outlet and attribute set, or per other ``keys``: microseconds and null
+    durations of each class (a partial aggregation that later merges add up)."""
+    return distinct_visits.groupBy(*keys).agg(*_class_parts())
 
 
 def time_share_from_parts(parts: DataFrame) -> DataFrame:
