@@ -7,15 +7,19 @@ hashes, but only the smallest hash of each stretch as long as that part allows,
 such passages always meet under one seed.  A Cartesian tree over the hashes gives these
 places.
 
+That holds unless both passages repeat some words: around these, they can have their parts in
+another order without an edit.  Such passages are also filed under their smallest single
+shingles, so many that two similar ones have one of them in common.
+
 Where the words up to a whole passage before or after the seed are the same in an earlier
 document, hashes tell so.  At all other places the shingles around the seed are compared:
 first side by side with two earlier documents of the seed's list, many places at once, and
-where that finds no passage, with every earlier document that has enough of them.
+where that leaves documents of the list unconnected, with all others that have enough of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -31,14 +35,58 @@ from fieldvisits.llm.words import mix, runs, shingles, slices, words
 _RESULT = ("doc_id", "start_word", "end_word", "other_doc_id", "other_start_word", "other_end_word", "similarity")
 
 
+def repeated_words(shingle_words: int) -> int:
+    """Words in a row that a passage has to hold twice to count as one that repeats itself."""
+    return min(2, shingle_words - 1)
+
+
 def common_run(least: int, shingle_words: int, similarity: float) -> int:
     """Shingles in a row that two runs of ``least`` shingles share when they are similar enough.
 
-    Each edit between two shared parts breaks at least ``shingle_words`` - 1 shingles.  Texts
-    that repeat a phrase of that many words can have their parts in another order, without a break.
+    One of them must not repeat itself (see :func:`repeated_words`): then at least
+    ``shingle_words`` less these words shingles are broken between two shared parts of the
+    other, which may have fewer distinct shingles.
     """
-    shared = ceil(2 * least * similarity / (1 + similarity) - 1e-9)
-    return ceil(shared / ((least - shared) // max(1, shingle_words - 1) + 1))
+    broken, shortest = shingle_words - repeated_words(shingle_words), least
+    for distinct in range(least, 0, -1):
+        shared = ceil((least + distinct) * similarity / (1 + similarity) - 1e-9)
+        if shared > distinct:
+            break
+        shortest = min(shortest, ceil(shared / ((distinct - shared) // broken + 1)))
+    return shortest
+
+
+def repeats_itself(words: np.ndarray, length: int, run: int) -> np.ndarray:
+    """For every stretch of ``length`` words, whether it holds some ``run`` words in a row twice."""
+    count = len(words) - length + 1
+    if not run:
+        return np.ones(count, bool)
+    found = runs(words, run)
+    order = np.argsort(found, kind="stable")
+    again = found[order[1:]] == found[order[:-1]]
+    first, second = order[:-1][again], order[1:][again]
+    near = second - first <= length - run
+    changes = np.zeros(count + 1, np.int64)
+    np.add.at(changes, np.maximum(second[near] + run - length, 0), 1)
+    np.add.at(changes, np.minimum(first[near] + 1, count), -1)
+    return np.cumsum(changes[:-1]) > 0
+
+
+def smallest_places(values: np.ndarray, starts: np.ndarray, least: int, similarity: float) -> np.ndarray:
+    """Where the smallest values of the runs of ``least`` values at ``starts`` are: so many of
+    each run that two similar enough ones have one of them in common."""
+    found = [np.zeros(0, np.int64)]
+    for low in range(0, len(starts), 1 << 14):
+        part = starts[low : low + (1 << 14)]
+        lines = np.lib.stride_tricks.sliding_window_view(values, least)[part]
+        ordered = np.sort(lines, axis=1)
+        rank = np.ones(lines.shape, np.int64)
+        rank[:, 1:] += np.cumsum(ordered[:, 1:] != ordered[:, :-1], axis=1)
+        needed = rank[:, -1] - np.ceil(similarity * rank[:, -1] - 1e-9) + 1
+        limit = ordered[np.arange(len(part)), (rank >= needed[:, None]).argmax(axis=1)]
+        line, step = np.nonzero(lines <= limit[:, None])
+        found.append(np.unique(part[line] + step))
+    return np.unique(np.concatenate(found))
 
 
 def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -64,7 +112,12 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]
     return found
 
 
-def _places(docs: DataFrame, size: int, least: int, seed: int, stretch: int) -> DataFrame:
+def _keys(found: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Even keys for all runs of ``seed`` shingles, and odd ones for all single shingles."""
+    return runs(found, seed) & ~np.uint64(1), found | np.uint64(1)
+
+
+def _places(docs: DataFrame, size: int, least: int, seed: int, stretch: int, similarity: float) -> DataFrame:
     """(key, doc_id, at, first, last, before, after): the seeds of every text.
 
     ``first`` and ``last`` are where the passages that end and that begin with the seed
@@ -74,19 +127,30 @@ def _places(docs: DataFrame, size: int, least: int, seed: int, stretch: int) ->
     def make(batches):
         for batch in batches:
             for part in slices(batch, 256):
-                found, bounds = shingles(words(part["text"]), size)
-                all_seeds, all_passages = runs(found, seed), runs(found, least)
+                text = words(part["text"])
+                found, bounds = shingles(text, size)
+                all_seeds, singles = _keys(found, seed)
+                all_passages = runs(found, least)
                 out = []
-                for doc_id, low, high in zip(part["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-                    if high - low < least or doc_id is None:
-                        continue
-                    seeds, passages = all_seeds[low : high - seed + 1], all_passages[low : high - least + 1]
-                    at = np.sort(np.array([at for _, at, _ in compact_windows(seeds, stretch)]))
-                    first, last = np.maximum(at + seed - least, 0), np.minimum(at, high - low - least)
-                    row = np.stack([seeds[at], np.full(len(at), doc_id).view(np.uint64), *(x.astype(np.uint64) for x in (at, first, last)), passages[first], passages[last]])
+
+                def add(doc_id, keys, length, passages, at):
+                    first, last = np.maximum(at + length - least, 0), np.minimum(at, len(passages) - 1)
+                    row = np.stack([keys[at], np.full(len(at), doc_id).view(np.uint64), *(x.astype(np.uint64) for x in (at, first, last)), passages[first], passages[last]])
                     # The same surroundings count once in a document.
                     _, fresh = np.unique(mix(mix(row[0]) + row[5], 1) + row[6], return_index=True)
                     out.append(row[:, fresh])
+
+                for doc_id, start, low, high in zip(part["doc_id"].to_pylist(), text.offsets.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    if high - low < least or doc_id is None:
+                        continue
+                    seeds, passages = all_seeds[low : high - seed + 1], all_passages[low : high - least + 1]
+                    add(doc_id, seeds, seed, passages, np.sort(np.array([at for _, at, _ in compact_windows(seeds, stretch)])))
+                    repeating = repeats_itself(text.hashes[start : start + high - low + size - 1], least + size - 1, repeated_words(size))
+                    if repeating.any():
+                        starts = np.flatnonzero(repeating)
+                        starts = starts[np.unique(passages[starts], return_index=True)[1]]  # equal passages once
+                        at = smallest_places(singles[low:high], starts, least, similarity)
+                        add(doc_id, singles[low:high], 1, passages, at)
                 if out:
                     key, ids, at, first, last, before, after = np.concatenate(out, axis=1).view(np.int64)
                     yield pa.RecordBatch.from_pydict({
@@ -125,7 +189,7 @@ def _meetings(places: DataFrame) -> DataFrame:
             start, other_start = np.where(by_left, first, last), np.where(by_left, first[other], last[other])
             lone = ~settled & (docs != np.repeat(docs[starts], lengths))
             compare = np.repeat(np.logical_or.reduceat(lone, starts), lengths) & (earliest(before, after) == np.arange(len(keys)))
-            kept = pa.array(settled | compare)
+            kept = pa.array(compare | (settled & (keys & 1 == 0)))  # equal passages also meet under an even key
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["key"], batch["doc_id"], batch["at"], pa.array(compare), pa.array(docs[other], mask=~settled),
@@ -139,28 +203,33 @@ def _meetings(places: DataFrame) -> DataFrame:
 
 
 def _surroundings(texts: DataFrame, places: DataFrame, size: int, least: int, seed: int) -> DataFrame:
-    """(key, doc_id, at, settled, members): the shingles that a passage with the seed can reach."""
+    """(key, doc_id, at, linked, members): the shingles that a passage with the seed can reach.
+
+    ``linked`` is the earlier document that has the same passage there, if any.
+    """
 
     def read(batches):
         for batch in batches:
             for part in slices(batch, 256):
                 found, bounds = shingles(words(part["text"]), size)
-                seeds = runs(found, seed).view(np.int64)
+                keys = [x.view(np.int64) for x in _keys(found, seed)]
                 out = []
                 for doc_id, wanted, low, high in zip(part["doc_id"].to_pylist(), part["places"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     for p in wanted:
-                        first = max(0, p["at"] + seed - least)
+                        single = p["key"] & 1
+                        length = 1 if single else seed
+                        first = max(0, p["at"] + length - least)
                         members = found[low:high][first : p["at"] + least]
                         # a repeated doc_id also meets its other rows' places
-                        if p["at"] + seed <= high - low and seeds[low + p["at"]] == p["key"]:
-                            out.append((p["key"], doc_id, p["at"], p["settled"], members.tobytes()))
+                        if p["at"] + length <= high - low and keys[single][low + p["at"]] == p["key"]:
+                            out.append((p["key"], doc_id, p["at"], p["linked"], members.tobytes()))
                 if out:
-                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], ["key", "doc_id", "at", "settled", "members"])
+                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], ["key", "doc_id", "at", "linked", "members"])
 
-    place = F.struct("key", "at", F.col("other_doc_id").isNotNull().alias("settled"))
+    place = F.struct("key", "at", F.col("other_doc_id").alias("linked"))
     wanted = places.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    return likely_rows(texts, places, "doc_id").join(wanted, "doc_id").mapInArrow(read, "key long, doc_id long, at int, settled boolean, members binary")
+    return likely_rows(texts, places, "doc_id").join(wanted, "doc_id").mapInArrow(read, "key long, doc_id long, at int, linked long, members binary")
 
 
 def fresh_members(x: np.ndarray, least: int) -> np.ndarray:
@@ -172,46 +241,85 @@ def fresh_members(x: np.ndarray, least: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(before, least) < np.arange(len(x) - least + 1)[:, None]
 
 
-def best_match(x: np.ndarray, y: np.ndarray, least: int, similarity: float = 1.0) -> tuple[int, int, float]:
-    """Where ``least`` shingles of x and of y begin that are alike, and their Jaccard similarity.
-
-    The first found that reach ``similarity``, or else the best of those tried.
-    """
-    best = (0, 0, 0.0)
-    if min(len(x), len(y)) < least:
-        return best
-    spans = np.lib.stride_tricks.sliding_window_view
-    own, other = fresh_members(x, least), fresh_members(y, least)
-    sizes, other_sizes = own.sum(axis=1), other.sum(axis=1)
-    shared = (own & spans(np.isin(x, y), least)).sum(axis=1)
-    # No run of y can be more similar to these of x
-    most = shared / (sizes + np.maximum(other_sizes.min(), shared) - shared)
-    for i in np.argsort(-most, kind="stable").tolist():
-        if best[2] >= similarity or most[i] <= best[2] or (best[2] and most[i] < similarity):
-            break
-        both = (other & spans(np.isin(y, x[i : i + least]), least)).sum(axis=1)
-        alike = both / (sizes[i] + other_sizes - both)
-        j = int(np.argmax(alike))
-        if alike[j] > best[2]:
-            best = (i, j, float(alike[j]))
-    return best
-
-
-def earlier_partners(
-    members: list[np.ndarray], docs: np.ndarray, wanted: np.ndarray, least: int, similarity: float
+class Matcher:
+    """Finds where two of the stretches ``members`` have ``least`` shingles that are alike."""
+
+    def __init__(self, members: list[np.ndarray], least: int, similarity: float):
+        _, codes = np.unique(np.concatenate(members), return_inverse=True)
+        self.codes = np.split(codes, np.cumsum([len(x) for x in members])[:-1])
+        self.marks = np.zeros(len(codes), bool)
+        self.least, self.similarity = least, similarity
+        self.spans = np.arange(max(1, max(len(x) for x in members) - least + 1))[:, None] + np.arange(least)
+        self._known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def fresh(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which shingles are the first of their kind in each passage of a stretch, and how many."""
+        if at not in self._known:
+            if len(self._known) >= 10_000:
+                self._known.clear()
+            found = fresh_members(self.codes[at], self.least)
+            self._known[at] = found, found.sum(axis=1)
+        return self._known[at]
+
+    def _shared(self, at: int, others: np.ndarray) -> np.ndarray:
+        """How many distinct shingles of ``others`` each passage of a stretch has."""
+        self.marks[others] = True
+        hits = self.marks[self.codes[at]]
+        self.marks[others] = False
+        return np.count_nonzero(self.fresh(at)[0] & hits[self.spans[: len(hits) - self.least + 1]], axis=1)
+
+    def match(self, a: int, b: int) -> tuple[int, int, float] | None:
+        """Where the alike shingles begin in stretches ``a`` and ``b``, and their Jaccard similarity."""
+        x, y = self.codes[a], self.codes[b]
+        if min(len(x), len(y)) < self.least:
+            return None
+        sizes, other_sizes = self.fresh(a)[1], self.fresh(b)[1]
+        # No passage of b can be more similar to these of a
+        shared = self._shared(a, y)
+        most = shared / (sizes + np.maximum(other_sizes.min(), shared) - shared)
+        if most.max() < self.similarity:
+            return None
+        shared = self._shared(b, x)
+        if (shared / (other_sizes + np.maximum(sizes.min(), shared) - shared)).max() < self.similarity:
+            return None
+        for i in np.argsort(-most, kind="stable").tolist():
+            if most[i] < self.similarity:
+                return None
+            both = self._shared(b, x[i : i + self.least])
+            alike = both / (sizes[i] + other_sizes - both)
+            j = int(np.argmax(alike))
+            if alike[j] >= self.similarity:
+                return i, j, float(alike[j])
+        return None
+
+
+def partners(
+    members: list[np.ndarray], docs: np.ndarray, wanted: np.ndarray, matcher: Matcher,
+    useful: Callable[[int, np.ndarray], np.ndarray],
 ) -> Iterator[tuple[int, Iterator[int]]]:
-    """For each ``wanted`` stretch, the earlier ones of other ``docs`` that share enough shingles for a passage.
+    """For each ``wanted`` stretch, those of other ``docs`` that share enough shingles for a passage.
 
-    They are looked up by the shingles that are rarest here: so many of each passage that a
-    partner must have one of them.  A line that all stretches have in common brings none together.
-    Partners are checked as they are asked for, so that taking the first one is cheap.
+    Of two wanted ones, the later gets the earlier.  They are looked up by the shingles that are
+    rarest here: so many of each passage that a partner must have one of them.  A line that all
+    stretches have in common brings none together.  Partners are checked as they are asked for,
+    and only while they are ``useful``, so that taking the first one is cheap.
     """
-    sets, places = zip(*(np.unique(x, return_index=True) for x in members))
-    sizes = np.array([len(x) for x in sets])
-    # Distinct shingles that any passage of a stretch has at least
-    fewest = np.array([least if n == len(x) else fresh_members(x, least).sum(axis=1).min() for x, n in zip(members, sizes.tolist())])
-    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    listed = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    least, similarity = matcher.least, matcher.similarity
+    lengths, total = np.array([len(x) for x in members]), len(matcher.marks)
+    stretch = np.repeat(np.arange(len(members)), lengths)
+    found, first = np.unique(stretch * total + np.concatenate(matcher.codes), return_index=True)
+    stretch, codes = np.divmod(found, total)
+    places = first - (np.cumsum(lengths) - lengths)[stretch]
+    sizes, counts = np.bincount(stretch), np.bincount(codes)
+    # Distinct shingles that any passage of a stretch has at least (-1: not counted yet)
+    fewest = np.where(sizes == lengths, least, -1)
+    floor = least if fewest.min() == least else 0
+
+    def count(rows: np.ndarray) -> None:
+        for i in rows[fewest[rows] < 0].tolist():
+            fewest[i] = matcher.fresh(i)[1].min()
+
+    listed = stretch[np.argsort(codes, kind="stable")]
     ends, edges = np.cumsum(counts), np.concatenate([[0], np.cumsum(sizes)])
 
     def enough(at: int, met: np.ndarray) -> np.ndarray:
@@ -221,25 +329,32 @@ def earlier_partners(
         spot = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
         known = own[spot] == theirs
         hits = np.zeros((len(met), len(members[at]) + 1), np.int16)
-        hits[line[known], places[at][spot[known]] + 1] = 1
+        hits[line[known], places[edges[at] + spot[known]] + 1] = 1
         if len(own) == len(members[at]):  # count what one passage holds
             sums = np.cumsum(hits, axis=1)
             shared = (sums[:, least:] - sums[:, :-least]).max(axis=1)
         else:
             shared = hits.sum(axis=1)
+        close = shared >= similarity * fewest[at] - 1e-9
+        met, shared = met[close], shared[close]
+        count(met)
         return met[shared * (1 + similarity) >= similarity * (fewest[at] + fewest[met]) - 1e-9]
 
     def checked(at: int, met: np.ndarray) -> Iterator[int]:
         low, size = 0, 16
         while low < len(met):
-            yield from enough(at, met[low : low + size]).tolist()
+            part = met[low : low + size]
+            part = part[useful(at, part)]
+            if len(part):
+                yield from enough(at, part).tolist()
             low, size = low + size, 4 * size
 
-    least_common = similarity * np.maximum(fewest, (fewest + fewest.min()) / (1 + similarity))
+    count(np.flatnonzero(wanted))
+    least_common = similarity * np.maximum(fewest, (fewest + floor) / (1 + similarity))
     for at in np.flatnonzero(wanted).tolist():
         own, need = codes[edges[at] : edges[at + 1]], ceil(least_common[at] - 1e-9)
         if len(own) == len(members[at]):
-            rare = own[np.argsort(places[at])]
+            rare = own[np.argsort(places[edges[at] : edges[at + 1]])]
             order = np.argsort(counts[rare], kind="stable")
             ranks = np.empty(len(order), np.int64)
             ranks[order] = np.arange(len(order))
@@ -251,8 +366,9 @@ def earlier_partners(
         rare = rare[counts[rare] > 1]
         if len(rare):
             met = np.concatenate([listed[ends[c] - counts[c] : ends[c]] for c in rare.tolist()])
-            met = np.unique(met[met < at])
-            yield at, checked(at, met[docs[met] != docs[at]])
+            met = met[((met < at) | ~wanted[met]) & (docs[met] != docs[at]) & useful(at, met)]
+            if len(met):
+                yield at, checked(at, np.unique(met))
 
 
 class Stretches(NamedTuple):
@@ -300,27 +416,29 @@ def aligned_matches(found: Stretches, rows: np.ndarray, others: np.ndarray, leas
     return starts, alike
 
 
-def shared_passages(docs: DataFrame, passage_words: int = 50, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that near-equal one of another document.
+def _groups(ids: np.ndarray, earlier: np.ndarray, linked: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """A label for each place of one list, the same for places known to be connected.
 
-    One row per pair of stretches of ``passage_words`` words: doc_id, start_word, end_word
-    (exclusive), other_doc_id, other_start_word, other_end_word, similarity (Jaccard, of
-    their shingles).  ``doc_id`` is the larger id; of many documents that share a
-    passage, each is paired with one that comes first.  A longer passage gives several
-    rows.  Shorter, empty and null texts and null ids have none; repeats inside one
-    document, or between rows with the same id, don't count.  Other columns are ignored.
+    ``ids`` are its documents in order, ``earlier`` the place that each was paired with (or
+    itself), ``linked`` the document with the same passage where that is ``known``.
     """
-    least = passage_words - shingle_words + 1
-    run = common_run(least, shingle_words, similarity)
-    seed = (run + 1) // 2
-    met = checkpointed(_meetings(_places(docs, shingle_words, least, seed, run - seed + 1)))
-    texts = docs.select("doc_id", "text")
-    around = _surroundings(texts, met.where("compare"), shingle_words, least, seed)
+    own = np.arange(len(ids))
+    to = np.where(earlier != own, earlier, np.searchsorted(ids, ids))
+    spot = np.minimum(np.searchsorted(ids, linked), own)
+    to = np.where(known & (ids[spot] == linked), spot, to)
+    while (to[to] != to).any():
+        to = to[to]
+    return to
+
+
+def _similar(around: DataFrame, passage_words: int, least: int, seed: int, similarity: float) -> DataFrame:
+    """Pairs of similar passages that connect all documents of a seed's list which have some."""
 
     def compare(batches):
-        width, reach = 2 * least - seed, least - seed
+        width = 2 * least - 1
         for batch in key_runs(batches, "key"):
             keys, ids, at = (batch[c].to_numpy() for c in ("key", "doc_id", "at"))
+            reach = least - np.where(keys & 1, 1, seed)
             first = np.maximum(at - reach, 0).astype(np.int64)
             members = batch["members"].cast(pa.large_binary())
             _, offsets, data = members.buffers()
@@ -330,7 +448,10 @@ def shared_passages(docs: DataFrame, passage_words: int = 50, shingle_words: int
             heads = np.repeat(lists[:-1], np.diff(lists))
             fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])
             before = np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0)) - 1
-            unpaired = ~batch["settled"].to_numpy(zero_copy_only=False) & (ids != ids[heads])
+            settled = batch["linked"].is_valid().to_numpy(zero_copy_only=False)
+            linked = batch["linked"].fill_null(0).to_numpy()
+            unpaired = ~settled & (ids != ids[heads])
+            paired_with = np.arange(len(keys))
             out = []
 
             def add(rows, i, others, j, alike):
@@ -344,22 +465,57 @@ def shared_passages(docs: DataFrame, passage_words: int = 50, shingle_words: int
                 rows, columns, others = rows[hit], columns[hit], earlier[rows][hit]
                 add(rows, columns - found.lead[rows], others, columns - found.lead[others], alike[hit])
                 unpaired[rows] = False
+                paired_with[rows] = others
             for low, high in zip(lists[:-1].tolist(), lists[1:].tolist()):
-                if not unpaired[low:high].any():
+                lone = unpaired[low:high]
+                if not lone.any():  # every document is connected to an earlier one
                     continue
+                part = slice(low, high)
                 members = [found.shingles[a:b] for a, b in zip(found.edges[low:high].tolist(), found.edges[low + 1 : high + 1].tolist())]
-                for row, others in earlier_partners(members, ids[low:high], unpaired[low:high], least, similarity):
+                group = _groups(ids[part], paired_with[part] - low, linked[part], settled[part])
+                # Two groups that are not connected are never both the largest.
+                wanted = lone | (group != np.bincount(group).argmax())
+                useful = lambda row, met: (group[met] != group[row]) | (lone[row] & (met < row))
+                matcher = Matcher(members, least, similarity)
+                for row, others in partners(members, ids[part], wanted, matcher, useful):
                     for other in others:
-                        i, j, alike = best_match(members[row], members[other], least, similarity)
-                        if alike >= similarity:
+                        if not useful(row, other):
+                            continue
+                        match = matcher.match(row, other)
+                        if match is None:
+                            continue
+                        i, j, alike = match
+                        if other < row:
                             add(np.array([low + row]), i, np.array([low + other]), j, np.array([alike]))
-                            break
+                            lone[row] = False
+                        else:
+                            add(np.array([low + other]), j, np.array([low + row]), i, np.array([alike]))
+                        group[group == group[other]] = group[row]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], _RESULT)
 
     schema = ", ".join(f"{c} {'double' if c == 'similarity' else 'long'}" for c in _RESULT)
-    near = around.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(compare, schema)
+    return around.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(compare, schema)
+
+
+def shared_passages(docs: DataFrame, passage_words: int = 50, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Passages of ``docs`` (doc_id, text) that near-equal one of another document.
+
+    One row per pair of stretches of ``passage_words`` words: doc_id, start_word, end_word
+    (exclusive), other_doc_id, other_start_word, other_end_word, similarity (Jaccard, of
+    their shingles).  ``doc_id`` is the larger id.  Of many documents that share a passage,
+    each is paired with one that comes first, and any two with similar passages are connected
+    by such pairs.  A longer passage gives several rows.  Shorter, empty and null texts and
+    null ids have none; repeats inside one document, or between rows with the same id, don't
+    count.  Other columns are ignored.
+    """
+    least = passage_words - shingle_words + 1
+    run = common_run(least, shingle_words, similarity)
+    seed = (run + 1) // 2
+    met = checkpointed(_meetings(_places(docs, shingle_words, least, seed, run - seed + 1, similarity)))
+    around = _surroundings(docs.select("doc_id", "text"), met.where("compare"), shingle_words, least, seed)
+    near = _similar(around, passage_words, least, seed, similarity)
     start, other = F.col("start").cast("long"), F.col("other_start").cast("long")
-    same = met.where("other_doc_id is not null").select(
+    same = met.where("other_doc_id is not null and key % 2 = 0").select(
         "doc_id", start, start + passage_words, "other_doc_id", other, other + passage_words, F.lit(1.0)
     )
     return same.toDF(*_RESULT).union(near).distinct()

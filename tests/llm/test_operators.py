@@ -224,6 +224,30 @@ def test_passages_equal_those_of_all_pairs(spark):
     assert {i for i, _ in pairs} == want and all(alike(found[i], found[j]) for i, j in pairs)
 
 
+def test_passages_with_parts_in_another_order_are_found(spark):
+    rng = random.Random(31)
+    text = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts = []
+    for k in range(24):  # made-up texts: parts between repeats of one phrase, turned around in every second text
+        phrase, parts = text(2 + k % 3), [text(6) for _ in range(7)]
+        for order in (parts, [parts[0], *parts[-2:0:-1], parts[-1]]):
+            texts.append(" ".join(text(20) + [w for part in order for w in [*phrase, *part]] + phrase + text(20)))
+    sets = [{tuple(x[i : i + 5]) for i in range(len(x) - 4)} for x in (t.split()[20:-20] for t in texts)]
+    reordered = {(i + 1, i) for i in range(0, len(texts), 2) if sets[i] == sets[i + 1]}
+    assert len(reordered) == 8 and paired(spark, texts) >= reordered
+
+
+def test_passages_connect_all_that_are_similar(spark):
+    rng = random.Random(37)
+    text = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    texts = []
+    for _ in range(10):  # the third text is like both others, which are not like each other
+        shared = text(50)
+        edited = [[*shared[:at], *text(1), *shared[at + 1 :]] for at in (4, 45)]
+        texts += [" ".join(text(30) + x + text(30)) for x in (*edited, shared)]
+    assert paired(spark, texts) == {(i + 2, i + k) for i in range(0, 30, 3) for k in (0, 1)}
+
+
 def test_compact_windows_cover_every_run():
     values = np.random.default_rng(1).permutation(200)
     windows = passages.compact_windows(values, 20)
