@@ -67,3 +67,13 @@ def test_the_visit_log_is_read_once(spark, folder, name):
     read = [d for d in details if "Scan parquet" in d and "visits.parquet" in d]
     used = [d for d in read if re.search(rf"Scan parquet +{re.escape(d.split()[0])}", final)]
     assert len(used) == 1
+
+
+def test_standard_times_are_looked_up_before_visits_are_joined(spark, folder):
+    """Visits without an outlet id meet every master row without one, so no rule table is
+    joined to these pairs: the last join is that of visits by outlet."""
+    text = plan(jobs.resolve_planned_time(spark, folder))
+    number = re.search(r"Join .*?\((\d+)\)", text)[1]
+    detail = next(d for d in text.split("\n\n") if re.search(rf"^\({number}\) \w*Join", d, re.M))
+    keys = detail.split("Left keys")[1].splitlines()[0]
+    assert "customer" in keys and "sub_channel" not in keys
