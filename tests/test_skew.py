@@ -16,8 +16,11 @@ import io
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldvisits import jobs, schemas
+from fieldvisits.plans import reports
+from fieldvisits.sources.csv import write_csv_report
 
 from .compare import normalise
 
@@ -196,6 +199,23 @@ def test_reports_do_not_depend_on_the_join_strategy(spark, folder):
     assert all(broadcast[n] for n in names)
 
 
+def test_rows_without_an_outlet_id_are_written_by_many_tasks(spark, scratch):
+    """Two days without an outlet id, with 1024 names and 128 master rows, make nearly all
+    rows of the comparison; no file gets more than its share.  All rows are made up."""
+    day = "date'2019-06-03'"
+    days = spark.range(66).selectExpr(
+        "if(id < 64, id, null) as customer", f"date_add({day}, int(id % 2)) as visit_date", "1.5D as first_minutes", "id * 2D as second_minutes"
+    )
+    names = spark.range(64 + 1024).selectExpr("if(id < 64, id, null) as customer", "concat('N', id) as account_name")
+    outlets = spark.range(128).selectExpr("cast(null as long) as customer", "concat('T', id) as location", "'K' as key_account", "'S' as sub_channel")
+    with settings(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_csv_report(reports.attach_names_and_sets(days, names, outlets), scratch + "/r")
+    back = spark.read.option("header", "true").csv(scratch + "/r")
+    files = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 64 + 2 * 1024 * 128
+    assert max(files) < sum(files) * 0.45
+
+
 def test_visits_are_combined_before_the_outlet_shuffle(spark, folder):
     """The per-outlet aggregation runs a partial step in every map task, so
     the shuffle carries one row per outlet and task, not the hot outlet's
